@@ -36,9 +36,12 @@ def is_blank_text(c: Column | str) -> Column:
 
 
 def is_usable(c: Column | str) -> Column:
-    """A double that is neither NULL nor NaN; never NULL itself."""
+    """A double that is neither NULL nor NaN; never NULL itself.
+
+    Spark's isnan(NULL) is false, so the NULL test must be explicit.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(~F.isnan(col), F.lit(False))
+    return col.isNotNull() & ~F.isnan(col)
 
 
 def usable_or_null(c: Column | str) -> Column:

@@ -6,6 +6,12 @@ job. Here the rows are range-partitioned on (group, order) first, so a hot
 group is cut into many ranges. Each range is numbered locally, and the
 totals of the earlier ranges of the same group (a table of at most
 ranges + groups rows) are added as an offset.
+
+Range bounds come from sampling, so two evaluations of the same plan may
+place a row in different ranges. The range-partitioned rows are therefore
+written once with a reliable ``checkpoint()`` (under spark.checkpoint.dir)
+and both the local numbering and the offsets read that one copy; this also
+keeps the numbering consistent when an executor is lost and work reruns.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.session import checkpoint_root
+
 
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -40,9 +48,10 @@ def prefix_sums(
     staged = df
     for name, v in values.items():
         staged = staged.withColumn(f"_v_{name}", v)
+    checkpoint_root(df.sparkSession)
     ranged = staged.repartitionByRange(
         _ranges(df, num_ranges), *[F.col(g) for g in groups], *order
-    ).withColumn("_range", F.spark_partition_id())
+    ).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
     local_w = (
         Window.partitionBy("_range", *groups)
