@@ -144,7 +144,7 @@ def fit_boosted_trees(
         .select("_features", label, stop_col)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    gbt = GBTRegressor(
+    params = dict(
         featuresCol="_features", labelCol=label, predictionCol=PREDICTION,
         maxIter=max_iter, stepSize=learning_rate / 2, maxDepth=max_depth, maxBins=max_bins,
         minInstancesPerNode=min_instances_per_node, seed=seed, lossType="squared",
@@ -153,8 +153,8 @@ def fit_boosted_trees(
     try:
         sides = prepared.agg(F.count_if(F.col(stop_col)).alias("v"), F.count_if(~F.col(stop_col)).alias("t")).first()
         if sides["v"] > 0 and sides["t"] > 0:
-            gbt.setValidationIndicatorCol(stop_col).setValidationTol(validation_tol)
-        trees = gbt.fit(prepared)
+            params.update(validationIndicatorCol=stop_col, validationTol=validation_tol)
+        trees = GBTRegressor(**params).fit(prepared)
     finally:
         prepared.unpersist()
     return PipelineModel(stages=[mode, median, indexer, encoder, assembler, trees])

@@ -6,6 +6,7 @@ scripts and tests; jobs accept any session and only read its settings.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,15 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs put lineage-cutting checkpoints and scratch tables under it, so they
-    live on storage every executor can reach and survive executor loss.
+    live on storage every executor can reach and survive executor loss. On a
+    cluster the setting is required; only a local-mode session without it
+    gets a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is as shared as it gets.
+        root = tempfile.mkdtemp(prefix="spendcast-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
