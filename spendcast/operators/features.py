@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendcast.functions.numeric import is_usable
+from spendcast.functions.numeric import is_usable, lenient_number
 from spendcast.operators.inputs import most_common
 from spendcast.operators.quantiles import approx_median, exact_median
 
@@ -128,15 +128,16 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
     def fill_values(self) -> list:
         return json.loads(self.getOrDefault(self.fillValuesJson))
 
-    def fill_column(self, c: str, value) -> Column:
+    def fill_column(self, c: str, value, text_input: bool = False) -> Column:
         if self.getOrDefault(self.textual):
             return F.coalesce(F.col(c), F.lit(value).cast("string"))
-        usable = F.when(is_usable(c), F.col(c).cast("double"))
-        return F.coalesce(usable, F.lit(value).cast("double"))
+        x = lenient_number(c) if text_input else F.col(c).cast("double")
+        return F.coalesce(F.when(is_usable(x), x), F.lit(value).cast("double"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        types = dict(dataset.dtypes)
         outs = {
-            o: self.fill_column(c, v)
+            o: self.fill_column(c, v, types.get(c) == "string")
             for c, o, v in zip(self.getInputCols(), self.getOutputCols(), self.fill_values)
         }
         return dataset.withColumns(outs)

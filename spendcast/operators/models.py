@@ -45,6 +45,23 @@ def _imp(cols: Sequence[str]) -> list[str]:
     return [f"{c}_imp" for c in cols]
 
 
+class _Cached:
+    """Cache a DataFrame for a block of passes; leave a caller's cache alone."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self.owned = not df.is_cached
+
+    def __enter__(self) -> DataFrame:
+        if self.owned:
+            self.df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        if self.owned:
+            self.df.unpersist()
+
+
 def live_hash_slots(train: DataFrame, cols: Sequence[str], hash_dim: int) -> list[int]:
     """Distinct hashed slots of the training terms (at most hash_dim integers)."""
     slots = term_slots(train, cols, hash_dim).select("slot").distinct()
@@ -60,6 +77,11 @@ def fit_hashed_ridge(
     max_iter: int = 50,
     label: str = "label",
 ) -> PipelineModel:
+    with _Cached(train):
+        return _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label)
+
+
+def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label) -> PipelineModel:
     cats, nums = list(spec.categorical), list(spec.numeric)
     fill = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="mean").fit(train)
     hasher = FeatureHasher(inputCols=cats, outputCol="_cat_hashed", numFeatures=hash_dim)
@@ -122,6 +144,17 @@ def fit_boosted_trees(
     usual residual formulation.
     """
     checkpoint_root(train.sparkSession)
+    with _Cached(train):
+        return _fit_boosted_trees(
+            train, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
+            seed, early_stopping_fraction, validation_tol, label,
+        )
+
+
+def _fit_boosted_trees(
+    train, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
+    seed, early_stopping_fraction, validation_tol, label,
+) -> PipelineModel:
     cats, nums = list(spec.categorical), list(spec.numeric)
     mode = FillMissing(inputCols=cats, outputCols=_imp(cats), strategy="mode").fit(train)
     median = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="median").fit(train)

@@ -15,11 +15,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.hashing import keyed_bucket
 from spendcast.operators.ordering import number_rows
+from spendcast.session import checkpoint_root
 
 TRAIN, VALID = "train", "valid"
 
@@ -49,31 +50,33 @@ def exact_split(df: DataFrame, valid_fraction: float = 0.2, seed: int = 42) -> D
     """Adds ``side`` with exactly ceil(valid_fraction * n) 'valid' rows.
 
     The order is a seeded 64-bit hash of the whole row; identical copies tie
-    and may fall on either side, which cannot be told apart.
+    and may fall on either side, which cannot be told apart. The per-bucket
+    counts (at most 4096 rows, whatever the input size) are the only thing
+    brought to the Spark driver.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    checkpoint_root(df.sparkSession)
+    # The rows are read three times (counts, boundary bucket, result); one
+    # reliable checkpoint keeps upstream parsing from running three times and
+    # cuts the lineage for reruns after executor loss.
     keyed = df.withColumn("_h", h).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - _BUCKET_BITS).cast("int")
-    )
-    counts = keyed.groupBy("_b").agg(F.count("*").alias("_n"))
-    total = counts.agg(F.sum("_n").alias("n"))
-    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The bucket table has at most 2^12 rows, so one ordered window over it is cheap.
-    running = counts.withColumn("_cum", F.sum("_n").over(w))
-    # Decimal arithmetic: ceil(0.2 * 15) must be 3, not 4 as in binary floating point.
-    need = F.ceil(F.lit(str(valid_fraction)).cast("decimal(20,10)") * total.scalar())
-    boundary = running.where(F.col("_cum") >= need).agg(
-        F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_cum") - F.col("_n")).alias("before")), F.col("_b"))
-    )
-    edge = boundary.scalar()
-    b_edge = F.coalesce(edge.getField("b"), F.lit(1 << _BUCKET_BITS))
-    take = need - F.coalesce(edge.getField("before"), F.lit(0))
-
-    below = keyed.where(F.col("_b") < b_edge).withColumn("side", F.lit(VALID))
-    above = keyed.where(F.col("_b") > b_edge).withColumn("side", F.lit(TRAIN))
-    at = number_rows(keyed.where(F.col("_b") == b_edge), [F.col("_h")], position_col="_pos")
+    ).checkpoint(eager=True)
+    counts = sorted((r["_b"], r["n"]) for r in keyed.groupBy("_b").agg(F.count("*").alias("n")).collect())
+    need = valid_count(sum(n for _, n in counts), valid_fraction)
+    edge, before = 1 << _BUCKET_BITS, 0
+    running = 0
+    for b, n in counts:
+        if running + n >= need:
+            edge, before = b, running
+            break
+        running += n
+    take = need - before
+    side = F.when(F.col("_b") < edge, F.lit(VALID)).otherwise(F.lit(TRAIN))
+    rest = keyed.where(F.col("_b") != edge).withColumn("side", side)
+    at = number_rows(keyed.where(F.col("_b") == edge), [F.col("_h")], position_col="_pos")
     at = at.withColumn("side", F.when(F.col("_pos") <= take, F.lit(VALID)).otherwise(F.lit(TRAIN))).drop("_pos")
-    return below.unionByName(above).unionByName(at).drop("_h", "_b")
+    return rest.unionByName(at).drop("_h", "_b")
 
 
 def valid_count(n: int, valid_fraction: float = 0.2) -> int:

@@ -98,9 +98,12 @@ def preprocess_by_role(spark: SparkSession, tables: str) -> DataFrame:
 
 def linear_regression_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Ridge coefficients on all distinct labelled lines (exact normal-equation solve)."""
-    rows = _distinct_view(spark, tables)
-    model = M.fit_hashed_ridge(rows)
-    return M.ridge_terms(model, rows)
+    rows = _distinct_view(spark, tables).persist()
+    try:
+        model = M.fit_hashed_ridge(rows)
+        return M.ridge_terms(model, rows)
+    finally:
+        rows.unpersist()
 
 
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
