@@ -23,12 +23,12 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendcast.functions.numeric import is_usable, lenient_number
 from spendcast.operators.inputs import most_common
@@ -143,27 +143,26 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
         return dataset.withColumns(outs)
 
 
-def _first_index(v):
-    if v is None or len(v.indices) == 0:
-        return None
-    return int(v.indices[0])
-
-
 def term_slots(df: DataFrame, cols: Sequence[str], num_features: int) -> DataFrame:
     """(column_name, value, slot) for every distinct non-NULL categorical term.
 
     Each distinct term is hashed once by ``FeatureHasher`` on a row holding
-    only that term; the slot is read from the one-entry vector by a small
-    Python helper that only ever sees distinct terms, never data rows.
+    only that term, and its slot is the position of the single 1.0 in that
+    vector. Only distinct terms are expanded, never data rows, and the work
+    stays in the JVM.
     """
-    terms = _long(df, cols, "string").where(F.col("v").isNotNull()).distinct()
+    # A counting aggregate, not a bare distinct: Catalyst may drop a distinct
+    # beneath a later distinct and expand every data row instead of each term.
+    terms = _long(df, cols, "string").where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(
+        F.count("*").alias("_rows")
+    )
     one_term = terms.select(
         "column_name", F.col("v").alias("value"),
         *[F.when(F.col("column_name") == c, F.col("v")).alias(c) for c in cols],
     )
     hashed = FeatureHasher(inputCols=list(cols), outputCol="_h", numFeatures=num_features).transform(one_term)
-    slot = F.udf(_first_index, T.IntegerType())
-    return hashed.select("column_name", "value", slot("_h").alias("slot"))
+    slot = (F.array_position(vector_to_array("_h", "float32"), 1.0) - 1).cast("int")
+    return hashed.select("column_name", "value", slot.alias("slot"))
 
 
 def hashed_long(

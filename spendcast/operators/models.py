@@ -64,8 +64,7 @@ class _Cached:
 
 def live_hash_slots(train: DataFrame, cols: Sequence[str], hash_dim: int) -> list[int]:
     """Distinct hashed slots of the training terms (at most hash_dim integers)."""
-    slots = term_slots(train, cols, hash_dim).select("slot").distinct()
-    return sorted(r["slot"] for r in slots.collect())
+    return sorted({r["slot"] for r in term_slots(train, cols, hash_dim).collect()})
 
 
 def fit_hashed_ridge(
