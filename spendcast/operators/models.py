@@ -154,21 +154,7 @@ def _fit_boosted_trees(
     train, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
     seed, early_stopping_fraction, validation_tol, label,
 ) -> PipelineModel:
-    cats, nums = list(spec.categorical), list(spec.numeric)
-    mode = FillMissing(inputCols=cats, outputCols=_imp(cats), strategy="mode").fit(train)
-    median = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="median").fit(train)
-    filled = median.transform(mode.transform(train))
-    indexer = StringIndexer(
-        inputCols=_imp(cats), outputCols=[f"{c}_idx" for c in cats],
-        stringOrderType="alphabetAsc", handleInvalid="keep",
-    ).fit(filled)
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_ohe" for c in cats], dropLast=True
-    ).fit(indexer.transform(filled))
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_ohe" for c in cats] + _imp(nums), outputCol="_features", handleInvalid="keep"
-    )
-    prep = PipelineModel(stages=[mode, median, indexer, encoder, assembler])
+    prep = boosted_preprocessing(train, spec)
     stop_col = "_early_stop"
     prepared = (
         prep.transform(train)
@@ -189,7 +175,26 @@ def _fit_boosted_trees(
         trees = GBTRegressor(**params).fit(prepared)
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=[mode, median, indexer, encoder, assembler, trees])
+    return PipelineModel(stages=[*prep.stages, trees])
+
+
+def boosted_preprocessing(train: DataFrame, spec: FeatureSpec = PURCHASES) -> PipelineModel:
+    """Mode-filled one-hot categoricals, then median-filled numerics, as ``_features``."""
+    cats, nums = list(spec.categorical), list(spec.numeric)
+    mode = FillMissing(inputCols=cats, outputCols=_imp(cats), strategy="mode").fit(train)
+    median = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="median").fit(train)
+    filled = median.transform(mode.transform(train))
+    indexer = StringIndexer(
+        inputCols=_imp(cats), outputCols=[f"{c}_idx" for c in cats],
+        stringOrderType="alphabetAsc", handleInvalid="keep",
+    ).fit(filled)
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_ohe" for c in cats], dropLast=True
+    ).fit(indexer.transform(filled))
+    assembler = VectorAssembler(
+        inputCols=[f"{c}_ohe" for c in cats] + _imp(nums), outputCol="_features", handleInvalid="keep"
+    )
+    return PipelineModel(stages=[mode, median, indexer, encoder, assembler])
 
 
 def _seeded_fraction(cols: Sequence[str], seed: int):

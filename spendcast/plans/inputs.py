@@ -297,3 +297,20 @@ SELECT line_id, CAST(CAST('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)),
        CASE WHEN CAST('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8) AS UBIGINT) % 100 < 80
             THEN 'train' ELSE 'valid' END AS side
 FROM (SELECT DISTINCT line_id FROM purchase_train)"""
+
+_PROFILED = ["Product_ID", *_CAT, *_NUM, "Purchase"]
+_NUMBER_RE = "\\s*[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?|NaN|Infinity)\\s*"
+
+DATA_QUALITY_PROFILE_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT {', '.join(_PROFILED)} FROM purchase_train)
+           UNPIVOT INCLUDE NULLS (v FOR column_name IN ({', '.join(_PROFILED)}))),
+f AS (SELECT column_name, v,
+             v IS NOT NULL AND (regexp_full_match(v, '\\s*') OR lower(trim(v)) = 'null') AS blank
+      FROM u)
+SELECT column_name, count(*) AS total_rows, count(*) FILTER (WHERE v IS NULL) AS null_rows,
+       count(*) FILTER (WHERE blank) AS blank_rows,
+       CASE WHEN column_name IN ({', '.join(repr(c) for c in [*_NUM, 'Purchase'])})
+            THEN count(*) FILTER (WHERE v IS NOT NULL AND NOT blank AND NOT regexp_full_match(v, '{_NUMBER_RE}')) END
+            AS malformed_rows,
+       count(DISTINCT v) AS distinct_values
+FROM f GROUP BY column_name"""

@@ -10,6 +10,7 @@ instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,3 +33,22 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: list[str], key: str, replace: str = "all"
+) -> None:
+    """Write ``df`` partitioned by ``partition_by``.
+
+    Rows are first range-partitioned on (partition columns, key): each task
+    then holds a contiguous run of partitions, so a partition gets a few
+    files instead of one per task, and a heavy partition is still split over
+    several tasks by the key. ``replace='partitions'`` overwrites only the
+    partitions present in ``df`` (a replayed delivery replaces itself);
+    ``replace='all'`` replaces the whole table.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key))
+    writer = ranged.write.mode("overwrite")
+    if replace == "partitions":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)

@@ -105,3 +105,31 @@ def test_metrics_definition(spark):
     assert abs(r.mae - 2 / 3) < 1e-12 and abs(r.r2 + 1) < 1e-12
     const = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "label double, prediction double")
     assert MT.regression_metrics(const).first().r2 is None
+
+
+def test_preprocess_by_role_matches_boosted_pipeline(spark, odd):
+    from spendcast.operators import prepare as P
+
+    raw = spark.read.parquet(f"{odd}/purchase_train.parquet")
+    view = P.feature_label_view(raw)
+    prep = M.boosted_preprocessing(view)
+    lines = P.dedupe_lines(P.feature_label_view(raw, keep_key=True)).where(F.col("line_id") % 40 == 0)
+    ids = [r.line_id for r in lines.select("line_id").collect()]
+    want = _vector_long(prep.transform(lines), "_features")
+    got = sorted(tuple(r) for r in PF.preprocess_by_role(spark, odd).where(F.col("line_id").isin(ids)).collect())
+    assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in want]
+    assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for (_, _, x), (_, _, y) in zip(got, want))
+
+
+def test_approximate_median_rank_bound(spark, sf001):
+    from spendcast.operators import prepare as P
+
+    view = P.feature_label_view(spark.read.parquet(f"{sf001}/purchase_train.parquet"))
+    approx = {r.column_name: r for r in PF.impute_median_approx(spark, sf001).collect()}
+    exact = {r.column_name: r for r in PF.impute_median(spark, sf001).collect()}
+    for c, r in approx.items():
+        assert r.values_used == exact[c].values_used
+        vals = sorted(x[0] for x in view.select(c).where(F.col(c).isNotNull() & ~F.isnan(c)).collect())
+        m = len(vals)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r.fill_value]
+        assert ranks and min(abs(k - m / 2) for k in ranks) <= 0.001 * m + 1

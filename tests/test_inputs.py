@@ -24,6 +24,7 @@ CASES = [
     ("category_mix_drift", P.CATEGORY_MIX_DRIFT_SQL),
     ("feature_null_rate_drift", P.FEATURE_NULL_RATE_DRIFT_SQL),
     ("keyed_hash_split", P.KEYED_HASH_SPLIT_SQL),
+    ("data_quality_profile", P.DATA_QUALITY_PROFILE_SQL),
 ]
 
 
