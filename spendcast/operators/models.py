@@ -62,6 +62,19 @@ class _Cached:
             self.df.unpersist()
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core.
+
+    Every boosting level and solver pass is a job over the cached input; a
+    small table read from one file would otherwise keep them on one core.
+    Inputs that already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def live_hash_slots(train: DataFrame, cols: Sequence[str], hash_dim: int) -> list[int]:
     """Distinct hashed slots of the training terms (at most hash_dim integers)."""
     return sorted({r["slot"] for r in term_slots(train, cols, hash_dim).collect()})
@@ -96,7 +109,7 @@ def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, l
         regParam=reg_param, elasticNetParam=elastic_net, maxIter=max_iter,
         standardization=True, fitIntercept=True, solver=solver,
     )
-    prepared = prep.transform(train).select("_features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _spread(prep.transform(train).select("_features", label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr_model = lr.fit(prepared)
     finally:
@@ -156,12 +169,11 @@ def _fit_boosted_trees(
 ) -> PipelineModel:
     prep = boosted_preprocessing(train, spec)
     stop_col = "_early_stop"
-    prepared = (
+    prepared = _spread(
         prep.transform(train)
         .withColumn(stop_col, _seeded_fraction(train.columns, seed) < early_stopping_fraction)
         .select("_features", label, stop_col)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     params = dict(
         featuresCol="_features", labelCol=label, predictionCol=PREDICTION,
         maxIter=max_iter, stepSize=learning_rate / 2, maxDepth=max_depth, maxBins=max_bins,
