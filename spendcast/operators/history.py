@@ -221,10 +221,10 @@ def drift_report_by_series(
     )
 
 
-def _with_previous(history: DataFrame, partition_by: list[str]) -> DataFrame:
+def _with_previous(history: DataFrame, partition_by: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Each row with its position and the pred_mean/pred_stddev of the row before it."""
     numbered = number_rows(
-        history.select(*partition_by, "timestamp_utc", "logged_at", "pred_mean", "pred_stddev"),
+        history.select(*partition_by, *carry, "timestamp_utc", "logged_at", "pred_mean", "pred_stddev"),
         [F.col(c) for c in HISTORY_ORDER],
         partition_by=partition_by,
     )
@@ -315,3 +315,37 @@ def normalize_history_timestamps(history: DataFrame) -> DataFrame:
         parse_run_time("timestamp_utc").alias("run_time"),
         is_canonical_stamp("timestamp_utc").alias("canonical"),
     )
+
+
+def drift_alerts(
+    history: DataFrame,
+    versions: DataFrame,
+    max_mean: float = D.DEFAULT_MAX_MEAN_PCT_CHANGE,
+    max_std: float = D.DEFAULT_MAX_STD_PCT_CHANGE,
+) -> DataFrame:
+    """Runs that breached a limit against their series' previous run, with the
+    newest registration (model name and version) of the model run that scored them.
+
+    Version numbers follow ``registry.model_version_numbers``; runs never
+    registered keep NULL name and version.
+    """
+    from spendcast.operators.registry import model_version_numbers
+
+    joined = _with_previous(history, ["pred_table"], carry=("run_id",))
+    changes = joined.select(
+        "pred_table", "run_id", "timestamp_utc", "logged_at",
+        D.relative_change("pred_mean", "prev_mean").alias("mean_pct_change"),
+        D.relative_change("pred_stddev", "prev_stddev").alias("std_pct_change"),
+    )
+    alerts = changes.withColumn(
+        "reasons", D.drift_reasons("mean_pct_change", "std_pct_change", max_mean, max_std)
+    ).where(F.size("reasons") > 0)
+    newest = model_version_numbers(versions).groupBy("run_id").agg(
+        F.max_by(F.struct("name", "version"), F.struct("registered_at", "name", "version")).alias("v")
+    )
+    out = alerts.join(newest, "run_id", "left")
+    return out.select(
+        "pred_table", "timestamp_utc", "logged_at", "run_id", "mean_pct_change", "std_pct_change",
+        D.drift_message("reasons").alias("message"),
+        F.col("v.name").alias("model_name"), F.col("v.version").alias("model_version"),
+    )

@@ -20,6 +20,7 @@ CASES = [
     ("drift_backtest", P.DRIFT_BACKTEST_SQL),
     ("normalize_history_timestamps", P.NORMALIZE_HISTORY_TIMESTAMPS_SQL),
     ("drift_report_by_series", P.DRIFT_REPORT_BY_SERIES_SQL),
+    ("drift_alert_log", P.DRIFT_ALERT_LOG_SQL),
 ]
 
 
