@@ -106,6 +106,14 @@ def linear_regression_fit(spark: SparkSession, tables: str) -> DataFrame:
         rows.unpersist()
 
 
+def boosted_trees_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Boosted trees fitted on all labelled rows: one row per tree with its weight and shape."""
+    model = M.fit_boosted_trees(_view(spark, tables))
+    trees = model.stages[-1]
+    rows = [(i, float(w), t.depth, t.numNodes) for i, (w, t) in enumerate(zip(trees.treeWeights, trees.trees))]
+    return spark.createDataFrame(rows, "tree int, weight double, depth int, nodes int")
+
+
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Error metrics of the per-category mean-label predictor over all labelled rows."""
     pairs = MT.group_mean_baseline(_view(spark, tables), "Product_Category_1")

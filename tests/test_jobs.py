@@ -172,3 +172,22 @@ def test_curated_table_partitions_and_quarantine(spark, odd, scratch_dir):
     assert q.count() == q.select("line_id").distinct().count() > 0
     assert {r.reason for r in q.select("reason").distinct().collect()} == {"bad_label"}
     assert out.join(q, "line_id").count() == 0
+
+
+def test_drift_check_job_fails_after_report(spark, odd, scratch_dir):
+    history = read_table(spark, odd, "monitor_history")
+    expected = H.drift_check(history, "first").first()
+    if expected.status == "drift_detected":
+        with pytest.raises(SC.DriftDetected) as failed:
+            SC.drift_check_job(history)
+        assert failed.value.report.first().status == "drift_detected"
+        assert str(failed.value).startswith("DRIFT DETECTED: ")
+    else:
+        assert SC.drift_check_job(history).first().status == expected.status
+
+
+def test_quarantine_table_written(spark, odd, scratch_dir):
+    raw = read_table(spark, odd, "purchase_train")
+    out = TB.quarantine_malformed_rows(spark, raw, quarantine_path=f"{scratch_dir}/q")
+    assert out.count() == spark.read.parquet(f"{scratch_dir}/q").count() > 0
+    assert out.columns == ["line_id", "column_name", "raw_value"]
