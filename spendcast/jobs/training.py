@@ -195,3 +195,16 @@ def evaluate_holdout(model_path: str, raw: DataFrame, spec: FeatureSpec = PURCHA
     lines = P.dedupe_lines(P.feature_label_view(raw, spec, keep_key=True), spec.key)
     valid = S.keyed_hash_split(lines, spec.key, seed).where(F.col("side") == S.VALID)
     return MT.regression_metrics(M.predict(M.load_model(model_path), valid))
+
+
+def holdout_residuals_by_segment(
+    model_path: str,
+    raw: DataFrame,
+    segments: tuple[str, ...] = ("City_Category", "Age"),
+    spec: FeatureSpec = PURCHASES,
+    seed: int = 42,
+) -> DataFrame:
+    """Residual statistics of a saved model on the keyed validation side, per segment."""
+    lines = P.dedupe_lines(P.feature_label_view(raw, spec, keep_key=True), spec.key)
+    valid = S.keyed_hash_split(lines, spec.key, seed).where(F.col("side") == S.VALID)
+    return MT.residuals_by_segment(M.predict(M.load_model(model_path), valid), list(segments))

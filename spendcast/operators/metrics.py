@@ -44,3 +44,16 @@ def group_mean_baseline(view: DataFrame, by: str, label: str = "label") -> DataF
     """
     means = view.groupBy(F.col(by).alias("_g")).agg(F.avg(label).alias("prediction"))
     return view.join(means, view[by].eqNullSafe(means["_g"])).drop("_g")
+
+
+def residuals_by_segment(
+    scored: DataFrame, segments: Sequence[str], label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
+    """Per segment: rows, mean residual (label - prediction), rmse and mae."""
+    err = F.col(label) - F.col(prediction)
+    return scored.groupBy(*segments).agg(
+        F.count("*").alias("n"),
+        F.avg(err).alias("mean_residual"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )

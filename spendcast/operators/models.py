@@ -226,3 +226,33 @@ def load_model(path: str) -> PipelineModel:
 
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
+
+
+def feature_importances(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = PURCHASES) -> DataFrame:
+    """(slot, column_name, value, importance) for a boosted-trees pipeline.
+
+    Slot names come from the ML attributes that the one-hot encoder and the
+    assembler attach to the feature vector; numeric slots have a NULL value.
+    """
+    prep = PipelineModel(stages=model.stages[:-1])
+    meta = prep.transform(rows.limit(0)).schema["_features"].metadata["ml_attr"]["attrs"]
+    names = {}
+    for group in meta.values():
+        for attr in group:
+            names[attr["idx"]] = attr["name"]
+    importances = model.stages[-1].featureImportances.toArray()
+    out = []
+    for slot, weight in enumerate(importances):
+        name = names.get(slot, f"slot_{slot}")
+        column, value = name, None
+        for c in spec.categorical:
+            prefix = f"{c}_ohe_"
+            if name.startswith(prefix):
+                column, value = c, name[len(prefix):]
+        for c in spec.numeric:
+            if name == f"{c}_imp":
+                column = c
+        out.append((slot, column, value, float(weight)))
+    return rows.sparkSession.createDataFrame(
+        out, "slot int, column_name string, value string, importance double"
+    )

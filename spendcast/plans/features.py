@@ -114,6 +114,12 @@ def boosted_trees_fit(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, weight double, depth int, nodes int")
 
 
+def feature_importance_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Importance of every boosted-tree input slot, named by column and category value."""
+    view = _view(spark, tables)
+    return M.feature_importances(M.fit_boosted_trees(view), view)
+
+
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Error metrics of the per-category mean-label predictor over all labelled rows."""
     pairs = MT.group_mean_baseline(_view(spark, tables), "Product_Category_1")

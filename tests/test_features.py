@@ -133,3 +133,13 @@ def test_approximate_median_rank_bound(spark, sf001):
         m = len(vals)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.fill_value]
         assert ranks and min(abs(k - m / 2) for k in ranks) <= 0.001 * m + 1
+
+
+def test_feature_importances_are_named(spark):
+    rows = [("a" if i % 2 else "b", float(i % 5), float(10 * (i % 2) + (i % 5))) for i in range(200)]
+    train = spark.createDataFrame(rows, "c string, x double, label double")
+    spec = FeatureSpec(categorical=("c",), numeric=("x",), label="label")
+    model = M.fit_boosted_trees(train, spec=spec, max_iter=5, min_instances_per_node=1)
+    imp = {(r.column_name, r.value): r.importance for r in M.feature_importances(model, train, spec).collect()}
+    assert set(imp) == {("c", "a"), ("c", "b"), ("x", None)}
+    assert abs(sum(imp.values()) - 1.0) < 1e-9

@@ -191,3 +191,22 @@ def test_quarantine_table_written(spark, odd, scratch_dir):
     out = TB.quarantine_malformed_rows(spark, raw, quarantine_path=f"{scratch_dir}/q")
     assert out.count() == spark.read.parquet(f"{scratch_dir}/q").count() > 0
     assert out.columns == ["line_id", "column_name", "raw_value"]
+
+
+def test_residuals_by_segment_match_brute_force(spark, odd, trained):
+    _, store, result = trained
+    raw = read_table(spark, odd, "purchase_train")
+    got = {(r.City_Category, r.Age): r for r in TR.holdout_residuals_by_segment(store.model_path(result.run_id), raw).collect()}
+    from spendcast.operators import prepare as P
+    from spendcast.operators import split as S
+
+    lines = P.dedupe_lines(P.feature_label_view(raw, keep_key=True))
+    valid = S.keyed_hash_split(lines).where(F.col("side") == "valid")
+    pdf = M.predict(M.load_model(store.model_path(result.run_id)), valid).toPandas()
+    pdf["err"] = pdf["label"] - pdf["prediction"]
+    for (city, age), g in pdf.groupby(["City_Category", "Age"], dropna=False):
+        key = (None if city != city else city, None if age != age else age)
+        r = got[key]
+        assert r.n == len(g)
+        assert abs(r.mean_residual - g["err"].mean()) <= 1e-6 * max(1.0, abs(g["err"].mean()))
+        assert abs(r.mae - g["err"].abs().mean()) <= 1e-6 * max(1.0, g["err"].abs().mean())
