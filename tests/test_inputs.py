@@ -123,3 +123,32 @@ def test_data_quality_profile_counts(spark, odd):
         assert r["distinct_values"] == raw.select(c).where(F.col(c).isNotNull()).distinct().count()
     assert prof["Gender"]["malformed_rows"] is None
     assert prof["Purchase"]["malformed_rows"] > 0
+
+
+def test_scoring_projection_keeps_only_present_ids(spark):
+    from spendcast.operators.prepare import scoring_projection
+
+    cols = "Gender string, Age string, City_Category string, Stay_In_Current_City_Years string, " \
+           "Occupation string, Marital_Status string, Product_Category_1 string, Product_Category_2 string, " \
+           "Product_Category_3 string, Purchase string"
+    row = ("M", "26-35", "A", "1", "3", "0", "5", "null", "", "100")
+    base = spark.createDataFrame([row], cols)
+    assert len(scoring_projection(base).columns) == 9
+    one = base.withColumn("User_ID", F.lit(7))
+    assert scoring_projection(one).columns[0] == "User_ID" and len(scoring_projection(one).columns) == 10
+    both = one.withColumn("Product_ID", F.lit("P1"))
+    assert scoring_projection(both).columns[:2] == ["User_ID", "Product_ID"]
+    assert len(scoring_projection(both).columns) == 11
+
+
+def test_feature_label_view_keeps_only_numeric_labels(spark):
+    from spendcast.operators.prepare import feature_label_view, unusable_label_count
+
+    cols = "Gender string, Age string, City_Category string, Stay_In_Current_City_Years string, " \
+           "Occupation string, Marital_Status string, Product_Category_1 string, Product_Category_2 string, " \
+           "Product_Category_3 string, Purchase string"
+    rows = [("M", "0-17", "A", "1", "1", "0", "3", None, None, label) for label in ("5", "null", "NaN")]
+    df = spark.createDataFrame(rows, cols)
+    kept = feature_label_view(df).collect()
+    assert [r.label for r in kept] == [5.0]
+    assert unusable_label_count(df).first().removed_rows == 2
