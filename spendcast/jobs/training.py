@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.numeric import is_usable, lenient_number
 from spendcast.operators import metrics as MT
 from spendcast.operators import models as M
 from spendcast.operators import prepare as P
@@ -42,11 +41,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _labelled(raw: DataFrame, spec: FeatureSpec, table_name: str) -> tuple[DataFrame, int]:
-    """Usable-label rows (with the key) and the count of rows set aside."""
+def _labelled(raw: DataFrame, spec: FeatureSpec, table_name: str) -> DataFrame:
+    """Usable-label rows, with the key, after checking the required columns."""
     P.require_columns(raw, P.training_required(spec), table_name)
-    dropped = raw.agg(F.count_if(~is_usable(lenient_number(spec.label))).alias("n")).first()["n"]
-    return P.feature_label_view(raw, spec, keep_key=True), int(dropped)
+    return P.feature_label_view(raw, spec, keep_key=True)
+
+
+def _side_counts(raw: DataFrame, sided: DataFrame) -> tuple[int, int, int]:
+    """(train, valid, dropped) rows; ``sided`` is cached, and a plain table
+    count is answered from file metadata, so no extra parsing pass runs."""
+    c = sided.agg(
+        F.count_if(F.col("side") == S.TRAIN).alias("t"), F.count_if(F.col("side") == S.VALID).alias("v")
+    ).first()
+    return c["t"], c["v"], raw.count() - c["t"] - c["v"]
 
 
 def _record_and_register(
@@ -98,7 +105,7 @@ def train_linear_job(
 ) -> DataFrame:
     """Hashed ridge on a keyed 80/20 split of line_id; returns the run's summary row."""
     started = _now()
-    view, dropped = _labelled(raw, spec, table_name)
+    view = _labelled(raw, spec, table_name)
     sided = S.keyed_hash_split(view, key=spec.key, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = sided.where(F.col("side") == S.TRAIN)
@@ -108,7 +115,7 @@ def train_linear_job(
         M.save_model(model, store.model_path(run_id))
         saved = M.load_model(store.model_path(run_id))
         m = MT.regression_metrics(M.predict(saved, valid)).first()
-        counts = sided.agg(F.count_if(F.col("side") == S.TRAIN).alias("t"), F.count_if(F.col("side") == S.VALID).alias("v")).first()
+        n_train, n_valid, dropped = _side_counts(raw, sided)
     finally:
         sided.unpersist()
     metrics = {"rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"]}
@@ -121,7 +128,7 @@ def train_linear_job(
     )
     return _result(
         spark,
-        {"run_id": run_id, "model_type": "hashed_ridge", "train_rows": counts["t"], "valid_rows": counts["v"],
+        {"run_id": run_id, "model_type": "hashed_ridge", "train_rows": n_train, "valid_rows": n_valid,
          "dropped_rows": dropped, **metrics},
         ["rmse", "mae", "r2"],
     )
@@ -157,7 +164,7 @@ def train_boosted_job(
     """Boosted trees on an exact seeded 80/20 split; returns the run's summary row."""
     started = _now()
     capped = P.row_cap(raw, sample_n)
-    view, dropped = _labelled(capped, spec, table_name)
+    view = _labelled(capped, spec, table_name)
     sided = S.exact_split(view, 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = sided.where(F.col("side") == S.TRAIN)
@@ -170,7 +177,7 @@ def train_boosted_job(
         inputs = train.select(*spec.features)
         save_signature(path.rsplit("/", 1)[0], inputs, M.predict(saved, inputs.limit(50)))
         m = MT.regression_metrics(M.predict(saved, valid)).first()
-        counts = sided.agg(F.count_if(F.col("side") == S.TRAIN).alias("t"), F.count_if(F.col("side") == S.VALID).alias("v")).first()
+        n_train, n_valid, dropped = _side_counts(capped, sided)
     finally:
         sided.unpersist()
     metrics = {"mse": m["mse"], "rmse": m["rmse"], "r2": m["r2"]}
@@ -184,7 +191,7 @@ def train_boosted_job(
     )
     return _result(
         spark,
-        {"run_id": run_id, "model_type": "boosted_trees", "train_rows": counts["t"], "valid_rows": counts["v"],
+        {"run_id": run_id, "model_type": "boosted_trees", "train_rows": n_train, "valid_rows": n_valid,
          "dropped_rows": dropped, **metrics},
         ["mse", "rmse", "r2"],
     )
