@@ -21,7 +21,7 @@ from spendcast.operators import models as M
 from spendcast.operators import prepare as P
 from spendcast.operators import registry as R
 from spendcast.operators import split as S
-from spendcast.sources.sinks import overwrite_table
+from spendcast.sources.sinks import write_new
 from spendcast.spec import DEFAULT_EXPERIMENT, DEFAULT_MODEL_NAME, DEFAULT_TRAIN_TABLE, PURCHASES, FeatureSpec
 
 
@@ -142,9 +142,9 @@ def save_signature(model_dir: str, inputs: DataFrame, predictions: DataFrame) ->
         "outputs": json.loads(predictions.select("prediction").schema.json()),
     }
     spark.createDataFrame([(json.dumps(signature),)], "signature string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(f"{model_dir}/signature")
-    overwrite_table(P.row_cap(inputs, 5).coalesce(1), f"{model_dir}/input_example")
+    write_new(P.row_cap(inputs, 5).coalesce(1), f"{model_dir}/input_example")
 
 
 def train_boosted_job(

@@ -225,7 +225,8 @@ def load_model(path: str) -> PipelineModel:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Store a fitted pipeline at a new path (fails if the path exists)."""
+    model.write().save(path)
 
 
 def feature_importances(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = PURCHASES) -> DataFrame:

@@ -1,32 +1,93 @@
-"""Result tables.
+"""Result tables, written without ever deleting anything.
 
-Tables are Parquet folders addressed by path. ``overwrite_table`` replaces a
-snapshot (the prediction table); ``append_table`` adds files (monitoring
-history, run and version records). A Parquet overwrite is not atomic, so a
-plan must never overwrite a table it is reading; callers write a new table
-instead.
+- ``write_version``: a snapshot table (the prediction table, a curated
+  table) is a folder of immutable versions, ``<path>/v=<stamp>``; each write
+  adds a version and ``read_version`` reads the newest committed one.
+  Replacing a snapshot therefore never removes the previous one, and a
+  failed write leaves the current version untouched.
+- ``append_table``: history, run and version records only grow.
+- ``append_attempt``: deliveries that may be replayed (a load day, a scoring
+  run) are appended under an ``attempt`` partition; readers resolve each key
+  to one row, so a replay adds a copy instead of deleting the earlier one.
+- ``write_new``: per-run artifacts (model example rows, signatures) go to
+  fresh paths and fail if the path exists.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION_PREFIX = "v="
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p.getFileSystem(conf), p
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def new_stamp() -> str:
+    """Sortable, unique label for a version or attempt."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def _range_by(df: DataFrame, partition_by: list[str] | None, key: str | None) -> DataFrame:
+    if partition_by and key:
+        # Each task holds a contiguous run of partitions (few files per
+        # partition) and a heavy partition is still split over tasks by key.
+        return df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key))
+    return df
+
+
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None, key: str | None = None) -> None:
+    """Write to a path that must not exist yet."""
+    writer = _range_by(df, partition_by, key).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def write_version(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, key: str | None = None
+) -> str:
+    """Add a new version of a snapshot table; returns the version's folder."""
+    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{new_stamp()}"
+    write_new(df, version, partition_by, key)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest committed version of a snapshot table."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(f"no table at {path}")
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(VERSION_PREFIX):
+            folder = f"{path.rstrip('/')}/{name}"
+            done, marker = _fs(spark, f"{folder}/_SUCCESS")
+            if done.exists(marker):
+                return folder
+    raise FileNotFoundError(f"no committed version under {path}")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(current_version(spark, path))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows; the first append creates the table with df's columns."""
     writer = df.write.mode("append")
@@ -35,20 +96,10 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_by: list[str], key: str, replace: str = "all"
-) -> None:
-    """Write ``df`` partitioned by ``partition_by``.
-
-    Rows are first range-partitioned on (partition columns, key): each task
-    then holds a contiguous run of partitions, so a partition gets a few
-    files instead of one per task, and a heavy partition is still split over
-    several tasks by the key. ``replace='partitions'`` overwrites only the
-    partitions present in ``df`` (a replayed delivery replaces itself);
-    ``replace='all'`` replaces the whole table.
-    """
-    ranged = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key))
-    writer = ranged.write.mode("overwrite")
-    if replace == "partitions":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+def append_attempt(df: DataFrame, path: str, partition_by: list[str], key: str) -> str:
+    """Append a delivery under a new ``attempt`` value, partitioned by
+    ``partition_by`` then attempt; returns the attempt label."""
+    attempt = new_stamp()
+    tagged = _range_by(df, partition_by, key).withColumn("attempt", F.lit(attempt))
+    tagged.write.mode("append").partitionBy(*partition_by, "attempt").parquet(path)
+    return attempt

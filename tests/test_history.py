@@ -34,6 +34,7 @@ HIST_SCHEMA = "timestamp_utc string, pred_table string, pred_mean double, pred_s
 
 
 def _hist(spark, points, series="s"):
+    """A made-up one-series history with one run per day and the given (mean, stddev)."""
     base = dt.datetime(2026, 10, 1)
     rows = [
         (f"2026-10-{i + 1:02d}T00:00:00Z", series, m, s, base + dt.timedelta(days=i))

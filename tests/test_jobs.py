@@ -11,7 +11,7 @@ from spendcast.jobs import training as TR
 from spendcast.operators import history as H
 from spendcast.operators import models as M
 from spendcast.operators import predictions as PR
-from spendcast.sources import read_table
+from spendcast.sources import read_table, read_version
 from spendcast.streaming import scoring as ST
 
 
@@ -71,12 +71,13 @@ def test_score_twice_then_gate(spark, odd, trained):
     second = SC.score_and_monitor_job(spark, raw, runs, pred_path=f"{root}/pred", history_path=history,
                                       clock=clock + dt.timedelta(hours=1))
     assert second.first().status == "ok"
+    # A made-up shift of the product mix, so the third run's predictions drift.
     shifted = raw.withColumn("Product_Category_1", F.lit("1"))
     with pytest.raises(SC.DriftDetected):
         SC.score_and_monitor_job(spark, shifted, runs, pred_path=f"{root}/pred", history_path=history,
                                  clock=clock + dt.timedelta(hours=2))
     assert spark.read.parquet(history).count() == 3
-    assert spark.read.parquet(f"{root}/pred").count() == raw.count()
+    assert read_version(spark, f"{root}/pred").count() == raw.count()
 
 
 def test_new_batches_resume_without_loss_or_repeats(spark, odd, trained):
@@ -168,7 +169,7 @@ def test_curated_table_partitions_and_quarantine(spark, odd, scratch_dir):
     raw = read_table(spark, odd, "purchase_train")
     out = TB.curate_training_table(spark, raw, curated_path=f"{scratch_dir}/c", quarantine_path=f"{scratch_dir}/q")
     assert out.count() == out.select("line_id").distinct().count()
-    q = spark.read.parquet(f"{scratch_dir}/q")
+    q = read_version(spark, f"{scratch_dir}/q")
     assert q.count() == q.select("line_id").distinct().count() > 0
     assert {r.reason for r in q.select("reason").distinct().collect()} == {"bad_label"}
     assert out.join(q, "line_id").count() == 0
@@ -189,7 +190,7 @@ def test_drift_check_job_fails_after_report(spark, odd, scratch_dir):
 def test_quarantine_table_written(spark, odd, scratch_dir):
     raw = read_table(spark, odd, "purchase_train")
     out = TB.quarantine_malformed_rows(spark, raw, quarantine_path=f"{scratch_dir}/q")
-    assert out.count() == spark.read.parquet(f"{scratch_dir}/q").count() > 0
+    assert out.count() == read_version(spark, f"{scratch_dir}/q").count() > 0
     assert out.columns == ["line_id", "column_name", "raw_value"]
 
 

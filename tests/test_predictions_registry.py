@@ -83,6 +83,7 @@ def test_run_and_version_appends(spark, sf001, scratch_dir):
     spark.read.parquet(f"{sf001}/model_versions.parquet").write.parquet(versions_path)
     before = spark.read.parquet(runs_path).count()
     rid = R.new_run_id()
+    # Made-up run parameters and metrics for the append test.
     rec = R.run_record(
         spark, run_id=rid, experiment="/Teams/retail/spend-regression",
         start_time=dt.datetime(2027, 1, 5, 9), end_time=dt.datetime(2027, 1, 5, 10),
