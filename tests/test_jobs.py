@@ -211,3 +211,21 @@ def test_residuals_by_segment_match_brute_force(spark, odd, trained):
         assert r.n == len(g)
         assert abs(r.mean_residual - g["err"].mean()) <= 1e-6 * max(1.0, abs(g["err"].mean()))
         assert abs(r.mae - g["err"].abs().mean()) <= 1e-6 * max(1.0, g["err"].abs().mean())
+
+
+def test_compaction_keeps_the_merged_table(spark, odd, scratch_dir):
+    from spendcast.functions.time import utc_day
+
+    raw = read_table(spark, odd, "purchase_train")
+    days = sorted(r[0] for r in raw.select(utc_day("loaded_at")).distinct().collect())
+    first, second = days[: len(days) // 2], days[len(days) // 2:]
+    changes, snap = f"{scratch_dir}/changes", f"{scratch_dir}/snapshot"
+    TB.merge_training_days(spark, raw, changes_path=changes, days=first)
+    TB.compact_training_rows(spark, changes, snap)
+    TB.merge_training_days(spark, raw, changes_path=changes, days=second)
+    TB.merge_training_days(spark, raw, changes_path=changes, days=second[:2])
+    with_snapshot = TB.current_training_rows(spark, changes, snapshot_path=snap)
+    plain = TB.current_training_rows(spark, changes)
+    key = ["line_id", "load_day"]
+    assert sorted(map(tuple, with_snapshot.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+    assert with_snapshot.count() == TB.curate(raw).count()
