@@ -229,3 +229,15 @@ def test_compaction_keeps_the_merged_table(spark, odd, scratch_dir):
     key = ["line_id", "load_day"]
     assert sorted(map(tuple, with_snapshot.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
     assert with_snapshot.count() == TB.curate(raw).count()
+
+
+def test_serving_compaction_keeps_the_table(spark, odd, scratch_dir):
+    log = read_table(spark, odd, "scored_purchases")
+    runs = sorted(r[0] for r in log.select("scored_at").distinct().collect())
+    changes, snap = f"{scratch_dir}/c", f"{scratch_dir}/s"
+    TB.merge_prediction_runs(spark, log.where(F.col("scored_at") <= F.lit(runs[0])), changes_path=changes)
+    TB.compact_serving_predictions(spark, changes, snap)
+    TB.merge_prediction_runs(spark, log, changes_path=changes)
+    a = sorted(repr(tuple(r)) for r in TB.serving_predictions(spark, changes, snapshot_path=snap).collect())
+    b = sorted(repr(tuple(r)) for r in TB.serving_predictions(spark, changes).collect())
+    assert a == b
