@@ -96,7 +96,8 @@ def fit_hashed_ridge(
 def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label) -> PipelineModel:
     cats, nums = list(spec.categorical), list(spec.numeric)
     fill = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="mean").fit(train)
-    hasher = FeatureHasher(inputCols=cats, outputCol="_cat_hashed", numFeatures=hash_dim)
+    # categoricalCols: a numeric-typed category is hashed as 'column=value', never used as a weight.
+    hasher = FeatureHasher(inputCols=cats, outputCol="_cat_hashed", numFeatures=hash_dim, categoricalCols=cats)
     assembler = VectorAssembler(
         inputCols=["_cat_hashed", *_imp(nums)], outputCol="_features_full", handleInvalid="keep"
     )

@@ -143,3 +143,40 @@ def test_feature_importances_are_named(spark):
     imp = {(r.column_name, r.value): r.importance for r in M.feature_importances(model, train, spec).collect()}
     assert set(imp) == {("c", "a"), ("c", "b"), ("x", None)}
     assert abs(sum(imp.values()) - 1.0) < 1e-9
+
+
+def test_metrics_agree_with_spark_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rows = [(float(i % 7), float(i % 7) + (0.5 if i % 3 else -1.25)) for i in range(50)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = MT.regression_metrics(df).first()
+    for name in ("mse", "rmse", "mae", "r2"):
+        theirs = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=name).evaluate(df)
+        assert abs(ours[name] - theirs) <= 1e-9 * max(1.0, abs(theirs))
+
+
+def test_models_learn_a_planted_signal(spark):
+    # Made-up rows: spend rises with x, plus an interaction of a category and x
+    # that a linear model cannot represent.
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        c = "a" if i % 2 else "b"
+        x = float(rnd.randint(0, 20))
+        y = 100.0 * x + (3000.0 if (c == "a" and x > 10) else 0.0) + rnd.gauss(0, 50)
+        rows.append((i, c, x, y))
+    df = spark.createDataFrame(rows, "line_id long, c string, x double, label double")
+    spec = FeatureSpec(categorical=("c",), numeric=("x",), label="label", key="line_id")
+    from spendcast.operators import split as S
+
+    sided = S.keyed_hash_split(df)
+    train, valid = sided.where("side = 'train'"), sided.where("side = 'valid'")
+    lin = MT.regression_metrics(M.predict(M.fit_hashed_ridge(train, spec, hash_dim=64), valid)).first()
+    gbt = MT.regression_metrics(
+        M.predict(M.fit_boosted_trees(train, spec, max_iter=25, min_instances_per_node=5), valid)
+    ).first()
+    assert lin.r2 > 0.5 and gbt.r2 > 0.5
+    assert gbt.rmse < lin.rmse
