@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.numeric import is_usable, usable_or_null
 from spendcast.functions.time import utc_day, utc_stamp
 from spendcast.operators.ordering import prefix_sums
+from spendcast.session import checkpoint_root
 
 RUN = ("scored_at", "pred_table")
 
@@ -248,6 +249,7 @@ def ks_prediction_drift(log: DataFrame) -> DataFrame:
     CDFs are running sums over the value order (range-partitioned, so a hot
     series is split across tasks) and KS is the largest gap between them.
     """
+    checkpoint_root(log.sparkSession)
     runs = log.select("pred_table", "scored_at").distinct()
     w = Window.partitionBy("pred_table").orderBy(F.col("scored_at").desc())
     # One row per run, not per prediction, reaches this window.
@@ -266,6 +268,7 @@ def ks_prediction_drift(log: DataFrame) -> DataFrame:
             F.count_if(F.col("scored_at") == F.col("current_scored_at")).alias("nc"),
             F.count_if(F.col("scored_at") == F.col("previous_scored_at")).alias("np"),
         )
+        .checkpoint(eager=True)
     )
     totals = counted.groupBy("pred_table").agg(F.sum("nc").alias("current_n"), F.sum("np").alias("previous_n"))
     running = prefix_sums(counted, [F.col("x")], {"cc": F.col("nc"), "cp": F.col("np")}, partition_by=["pred_table"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import is_usable
 from spendcast.operators.ordering import prefix_sums
+from spendcast.session import checkpoint_root
 
 
 def exact_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -25,10 +26,14 @@ def exact_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
     value are absent; callers left-join to keep them.
     """
     groups = list(groups)
+    checkpoint_root(df.sparkSession)
+    # The count table (one row per distinct value) is read three times below;
+    # one reliable checkpoint keeps the input from being scanned three times.
     counts = (
         df.where(is_usable(value))
         .groupBy(*groups, F.col(value).alias("_x"))
         .agg(F.count("*").alias("_n"))
+        .checkpoint(eager=True)
     )
     running = prefix_sums(counts, [F.col("_x")], {"_cum": F.col("_n")}, partition_by=groups)
     totals = counts.groupBy(*groups).agg(F.sum("_n").alias("values_used"))
