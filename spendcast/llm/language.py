@@ -28,7 +28,7 @@ from spendcast.llm.words import WordTable, in_portions, sums
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-SAMPLE_ROWS = 1_000  # labelled texts for fitting; at most a tenth more
+SAMPLE_ROWS = 300  # labelled texts for fitting; at most a tenth more
 LEXICON_WORDS = 500  # most frequent words of each language in the sample
 
 
@@ -112,7 +112,7 @@ def probabilities(scores: np.ndarray, transitions: np.ndarray, first: np.ndarray
     return found, move * (forward[joined].T @ (right / scale[:, None]))
 
 
-def fit(texts: list[str], labels: list[str], rounds: int = 60, seed: int = 42) -> LanguageModel:
+def fit(texts: list[str], labels: list[str], rounds: int = 25, seed: int = 42) -> LanguageModel:
     """Fit the field by gradient steps on its log-likelihood."""
     languages = sorted(set(labels))
     k = len(languages)
@@ -210,20 +210,23 @@ def _tagger(model: LanguageModel) -> _Tagger:
     return _taggers[model.version]
 
 
-def label_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", words: bool = False) -> DataFrame:
+def label_languages(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", words: bool = False,
+    lang_out: str = "lang_pred", score_out: str = "score",
+) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), and with ``words`` also
     ``word_langs``, the language of each blank-separated word (NULL: no letter).
 
     A text without letters, a NULL text, and any text without a model get
     ``und`` and 0. Columns of those names are replaced; all others stay.
     """
-    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    new = [T.StructField(lang_out, T.StringType()), T.StructField(score_out, T.DoubleType())]
     if words:
         new.append(T.StructField("word_langs", T.ArrayType(T.StringType())))
     kept = docs.drop(*[f.name for f in new])
     at = kept.columns.index(text_col)
     if model is None:
-        return kept.select("*", *[F.lit({"lang_pred": UNKNOWN, "score": 0.0}.get(f.name)).cast(f.dataType).alias(f.name) for f in new])
+        return kept.select("*", *[F.lit({lang_out: UNKNOWN, score_out: 0.0}.get(f.name)).cast(f.dataType).alias(f.name) for f in new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = _tagger(model)

@@ -39,11 +39,14 @@ def test_held_out_accuracy(fitted):
 
 def test_switches_inside_a_text_are_followed(spark, fitted):
     docs, model = fitted
-    texts = {r.lang: r.text.split()[:30] for r in docs.where("lang IN ('en', 'de') AND n_chars > 2000").collect()}
-    mixed = " ".join(texts["en"] + texts["de"] + ["123"])
-    row = language.label_languages(spark.createDataFrame([(mixed,)], "text string"), model, words=True).first()
+    by_lang = {"en": [], "de": []}
+    for r in docs.where("lang IN ('en', 'de') AND n_chars > 2000").orderBy("doc_id").collect():
+        by_lang[r.lang].append(r.text.split()[:30])
+    mixed = [(i, " ".join(a + b + ["123"])) for i, (a, b) in enumerate(zip(by_lang["en"], by_lang["de"]))]
+    rows = language.label_languages(spark.createDataFrame(mixed, "i int, text string"), model, words=True).collect()
     want = ["en"] * 30 + ["de"] * 30
-    assert sum(a == b for a, b in zip(row.word_langs, want)) >= 54 and row.word_langs[60] is None
+    assert sum(a == b for r in rows for a, b in zip(r.word_langs, want)) >= 0.95 * 60 * len(rows)
+    assert all(r.word_langs[60] is None for r in rows) and len(rows) > 20
 
 
 def test_odd_texts_and_tables(spark, fitted):
