@@ -32,7 +32,7 @@ def is_number_text(c: Column | str) -> Column:
 def is_blank_text(c: Column | str) -> Column:
     """Non-NULL text that is empty, white space only, or 'null' in any case."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.rlike(r"^\s*$") | (F.lower(F.trim(col)) == "null"), F.lit(False))
+    return F.coalesce(col.rlike(r"^\s*(?:(?i:null)\s*)?$"), F.lit(False))
 
 
 def is_usable(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions import drift as D
-from spendcast.functions.time import is_canonical_stamp, parse_run_time
+from spendcast.functions.time import is_canonical_stamp, parse_run_time, utc_day
 from spendcast.operators.ordering import number_rows
 
 HISTORY_ORDER = ("timestamp_utc", "logged_at")
@@ -35,6 +35,21 @@ def _asc(df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.col(c).asc() for c in HISTORY_ORDER])
 
 
+def monitoring_gaps(log: DataFrame, history: DataFrame) -> DataFrame:
+    """Days on which a series was scored but no monitoring row was written.
+
+    A monitoring row covers its whole UTC day; text that is no run time covers
+    none. The log is reduced to its (series, day, run) counts before the join.
+    """
+    runs = log.groupBy("pred_table", utc_day("scored_at").alias("day"), "scored_at").agg(F.count("*").alias("n"))
+    scored = runs.groupBy("pred_table", "day").agg(
+        F.count("*").alias("runs"), F.sum("n").alias("rows"),
+        F.min("scored_at").alias("first_scored_at"), F.max("scored_at").alias("last_scored_at"),
+    )
+    monitored = history.select("pred_table", utc_day(parse_run_time("timestamp_utc")).alias("day")).distinct()
+    return scored.join(monitored, ["pred_table", "day"], "left_anti")
+
+
 def latest_row(history: DataFrame) -> DataFrame:
     return _desc(history).limit(1)
 

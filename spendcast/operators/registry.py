@@ -79,7 +79,7 @@ def run_record(
     status: str = "FINISHED",
 ) -> DataFrame:
     row = (
-        run_id, experiment, _naive_utc(start_time), _naive_utc(end_time) if end_time else None,
+        run_id, experiment, _utc(start_time), _utc(end_time) if end_time else None,
         status, model_type, {k: str(v) for k, v in params.items()},
         {k: (float(v) if v is not None else None) for k, v in metrics.items()},
         model_path, input_schema,
@@ -87,10 +87,12 @@ def run_record(
     return spark.createDataFrame([row], RUNS_SCHEMA)
 
 
-def _naive_utc(t: dt.datetime) -> dt.datetime:
-    if t.tzinfo is not None:
-        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return t
+def _utc(t: dt.datetime) -> dt.datetime:
+    """The same instant with its zone; a time without one is read as UTC.
+
+    Spark would take a time without a zone as local to the Python process.
+    """
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
 
 
 def log_run(spark: SparkSession, runs_path: str, record: DataFrame) -> None:
@@ -109,7 +111,7 @@ def register_model_version(
     """Append a registration; an unknown run is an error and appends nothing."""
     if runs.where(F.col("run_id") == run_id).limit(1).count() == 0:
         raise ValueError(f"cannot register unknown run {run_id!r} as {name!r}")
-    row = spark.createDataFrame([(name, run_id, _naive_utc(clock))], VERSIONS_SCHEMA)
+    row = spark.createDataFrame([(name, run_id, _utc(clock))], VERSIONS_SCHEMA)
     append_table(row, versions_path)
 
 

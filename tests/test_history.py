@@ -14,6 +14,7 @@ CASES = [
     ("latest_vs_baseline", P.LATEST_VS_BASELINE_SQL),
     ("drift_report", P.DRIFT_REPORT_SQL),
     ("drift_check_report", P.DRIFT_CHECK_SQL),
+    ("monitoring_gap_report", P.MONITORING_GAP_REPORT_SQL),
     ("relative_change_series", P.RELATIVE_CHANGE_SERIES_SQL),
     ("threshold_breach", P.THRESHOLD_BREACH_SQL),
     ("drift_reasons", P.DRIFT_REASONS_SQL),

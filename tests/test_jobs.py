@@ -98,6 +98,38 @@ def test_new_batches_resume_without_loss_or_repeats(spark, odd, trained):
     assert out.count() == n_lines and out.select("line_id").distinct().count() == n_lines
 
 
+def test_a_load_day_in_progress_is_finished_later(spark, odd, trained):
+    root, store, result = trained
+    raw = read_table(spark, odd, "purchase_score")
+    paths = dict(pred_path=f"{root}/open-batches", marks_path=f"{root}/open-marks")
+    # Runs at noon of two days and after the last one.
+    noons = [dt.datetime(2026, 11, 20, 12), dt.datetime(2026, 11, 21, 12)]
+    for noon in noons:
+        part = raw.where(F.col("loaded_at") < F.expr(f"timestamp '{noon}'"))
+        SC.score_new_batches_job(spark, part, store.model_path(result.run_id), **paths)
+    SC.score_new_batches_job(spark, raw, store.model_path(result.run_id), **paths)
+    written = spark.read.parquet(paths["pred_path"])
+    assert written.count() == written.select("line_id").distinct().count() == raw.select("line_id").distinct().count()
+
+
+def test_streams_keep_all_rows_of_unordered_files(spark, sf001, trained):
+    root, store, result = trained
+    for name in ("purchase_score", "scored_purchases"):
+        read_table(spark, sf001, name).repartition(6).write.parquet(f"{root}/many/{name}")
+    for _ in range(2):
+        ST.start_score_stream(
+            spark, f"{root}/many/purchase_score", store.model_path(result.run_id), sink_path=f"{root}/many-sink",
+            checkpoint_path=f"{root}/many-ck",
+        ).awaitTermination()
+        ST.start_prediction_stats_stream(
+            spark, f"{root}/many/scored_purchases", sink_path=f"{root}/many-stats", checkpoint_path=f"{root}/many-stats-ck"
+        ).awaitTermination()
+    lines = read_table(spark, sf001, "purchase_score").select("line_id").distinct().count()
+    assert spark.read.parquet(f"{root}/many-sink").count() == lines
+    counted = ST.current_hourly_stats(spark, f"{root}/many-stats").agg(F.sum("rows")).first()[0]
+    assert counted == read_table(spark, sf001, "scored_purchases").count()
+
+
 def test_stream_restart_matches_batch(spark, odd, trained):
     root, store, result = trained
     model_path = store.model_path(result.run_id)

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,23 @@ def test_run_and_version_appends(spark, sf001, scratch_dir):
         R.register_model_version(spark, versions_path, runs, "m", "0" * 32, dt.datetime(2027, 1, 5))
     nums = R.model_version_numbers(spark.read.parquet(versions_path)).where(F.col("name") == "m").collect()
     assert sorted(r.version for r in nums) == [1, 2]
+
+
+def test_run_times_are_utc_wherever_python_runs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        # A made-up run.
+        record = R.run_record(
+            spark, run_id="0" * 32, experiment="e", start_time=dt.datetime(2027, 1, 5, 9), end_time=None,
+            model_type="hashed_ridge", params={}, metrics={}, model_path="m", input_schema=None,
+        )
+        R.log_run(spark, f"{scratch_dir}/runs", record)
+        runs = spark.read.parquet(f"{scratch_dir}/runs")
+        assert runs.select(F.date_format("start_time", "yyyy-MM-dd HH:mm")).first()[0] == "2027-01-05 09:00"
+        R.register_model_version(spark, f"{scratch_dir}/versions", runs, "m", "0" * 32, dt.datetime(2027, 1, 5, 10, 5))
+        versions = spark.read.parquet(f"{scratch_dir}/versions")
+        assert versions.select(F.date_format("registered_at", "HH:mm")).first()[0] == "10:05"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
