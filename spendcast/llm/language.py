@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.llm.sampling import hash_sample
-from spendcast.llm.words import WordTable, in_portions, sums
+from spendcast.llm.words import WordTable, in_portions, resident, sums
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -200,16 +200,6 @@ class _Tagger:
         return counts, found, values[:, -1] > 0
 
 
-_taggers: dict[int, _Tagger] = {}  # the latest model of this worker process
-
-
-def _tagger(model: LanguageModel) -> _Tagger:
-    if model.version not in _taggers:
-        _taggers.clear()
-        _taggers[model.version] = _Tagger(model)
-    return _taggers[model.version]
-
-
 def label_languages(
     docs: DataFrame, model: LanguageModel | None, text_col: str = "text", words: bool = False,
     lang_out: str = "lang_pred", score_out: str = "score",
@@ -229,7 +219,7 @@ def label_languages(
         return kept.select("*", *[F.lit({lang_out: UNKNOWN, score_out: 0.0}.get(f.name)).cast(f.dataType).alias(f.name) for f in new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger = _tagger(model)
+        tagger = resident(("languages", model.version), lambda: _Tagger(model))
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             langs, scores, by_word = [], [], []

@@ -18,18 +18,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from spendcast.llm.words import WordTable, in_portions
+from spendcast.llm.words import WordTable, in_portions, resident
 
 BLANK = "▁"  # stands for a space in pieces
-PORTION = 3_000_000  # characters encoded at a time
-KNOWN_PAIRS = 2_000_000
+KNOWN_PAIRS = 700_000
 _WITH_BLANKS = re.compile(r" *[^ ]+| +\Z")
 
 
@@ -185,10 +183,9 @@ class PieceEncoder:
         return b"".join([self._text.get(i, b"") for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(model: str) -> PieceEncoder:
-    """One encoder for each model file and worker process."""
-    return PieceEncoder(model)
+    """The encoder of a model file, kept by the worker process."""
+    return resident(("pieces", model), lambda: PieceEncoder(model))
 
 
 def _with_column(df: DataFrame, source: str, new: T.StructField, compute) -> DataFrame:
@@ -214,7 +211,7 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", pieces_co
 
     def compute(column: pa.Array) -> pa.Array:
         parts, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for texts in in_portions(column.to_pylist(), PORTION):
+        for texts in in_portions(column.to_pylist()):
             ids, lengths = piece_encoder(model).encode(texts)
             parts.append(ids)
             counts.append(lengths)

@@ -14,11 +14,10 @@ import hashlib
 import json
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 
-from spendcast.llm.words import WordTable
+from spendcast.llm.words import WordTable, resident
 
 _SPACE_THEN_BLANK = re.compile(r" (?:\s|\Z)")
 _UNSURE_CUT = re.compile(r"(?<=\s) (?:\s|\Z)")
@@ -80,7 +79,6 @@ class TextEncoder:
         return self._words.gather(rows), ends[stops] - ends[stops - counts]
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder for each file and worker process."""
-    return TextEncoder(path)
+    """The encoder of a file, kept by the worker process."""
+    return resident(("tokens", path), lambda: TextEncoder(path))

@@ -13,13 +13,28 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 
 
+_resident: dict[object, object] = {}
+
+
+def resident(key: object, make: Callable[[], object]):
+    """The object of ``key`` that this worker process keeps between tasks.
+
+    Only the latest one is kept: workers serve one stage after another, and
+    the tables of earlier stages would add up.
+    """
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = make()
+    return _resident[key]
+
+
 class WordTable:
     """Runs of numbers by word; ``compute`` maps new words to (flat, lengths)."""
 
     def __init__(
         self,
         compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        limit: int = 1_000_000,
+        limit: int = 800_000,
     ):
         self._compute, self._limit = compute, limit
         self._index: dict[str, int] = {}
