@@ -8,9 +8,8 @@ scoring applies exactly the saved state and learns nothing.
   NULL is missing for text (the text 'null' is a category). The statistics
   are Spark aggregates; only one value per column reaches the Spark driver.
 - Hashing: Spark's ``FeatureHasher`` (MurmurHash3 of 'column=value', NULL
-  adds nothing). For the long (line, slot, value) reports the slot of each
-  distinct term is computed once by the same hasher and joined back, so the
-  reports and the model can never disagree.
+  adds nothing). The long (line, slot, value) reports read the entries of the
+  vectors that the models see, so the two can never disagree.
 - One-hot: ``StringIndexer`` in code point order plus ``OneHotEncoder`` that
   drops only the unseen-value slot, so unseen values encode as all zeros.
 """
@@ -23,7 +22,6 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -143,38 +141,28 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
         return dataset.withColumns(outs)
 
 
-def term_slots(df: DataFrame, cols: Sequence[str], num_features: int) -> DataFrame:
-    """(column_name, value, slot) for every distinct non-NULL categorical term.
+def vector_entries(vector: str) -> Column:
+    """Array of (slot, value) structs: the non-zero entries of a vector column.
 
-    Each distinct term is hashed once by ``FeatureHasher`` on a row holding
-    only that term, and its slot is the position of the single 1.0 in that
-    vector. Only distinct terms are expanded, never data rows, and the work
-    stays in the JVM.
+    A sparse vector's own indices are read, so its width costs nothing.
     """
-    # A counting aggregate, not a bare distinct: Catalyst may drop a distinct
-    # beneath a later distinct and expand every data row instead of each term.
-    terms = _long(df, cols, "string").where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(
-        F.count("*").alias("_rows")
-    )
-    one_term = terms.select(
-        "column_name", F.col("v").alias("value"),
-        *[F.when(F.col("column_name") == c, F.col("v")).alias(c) for c in cols],
-    )
-    hashed = FeatureHasher(inputCols=list(cols), outputCol="_h", numFeatures=num_features).transform(one_term)
-    slot = (F.array_position(vector_to_array("_h", "float32"), 1.0) - 1).cast("int")
-    return hashed.select("column_name", "value", slot.alias("slot"))
-
-
-def hashed_long(
-    lines: DataFrame, cols: Sequence[str], num_features: int, key: str = "line_id"
-) -> DataFrame:
-    """(key, slot, value): the hashed categorical vector of each line in long form."""
-    slots = term_slots(lines, cols, num_features)
-    long = lines.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("kv")).select(key, "kv.column_name", "kv.value").where(F.col("value").isNotNull())
-    joined = long.join(slots, ["column_name", "value"])
-    return joined.groupBy(key, "slot").agg(F.count("*").cast("double").alias("value"))
+    parts = F.from_json(
+        F.to_json(F.struct(F.col(vector).alias("v"))), "v struct<indices: array<int>, values: array<double>>"
+    )["v"]
+    indices = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, i: i))
+    entries = F.zip_with(indices, parts["values"], lambda i, x: F.struct(i.alias("slot"), x.alias("value")))
+    return F.filter(entries, lambda e: e["value"] != 0)
+
+
+def vector_long(vectors: DataFrame, vector: str, key: str = "line_id") -> DataFrame:
+    """(key, slot, value): the non-zero entries of each row's vector."""
+    return vectors.select(key, F.explode(vector_entries(vector)).alias("e")).select(key, "e.slot", "e.value")
+
+
+def hashed(df: DataFrame, cols: Sequence[str], num_features: int, out: str = "_hashed") -> DataFrame:
+    """``df`` with the hashed vector of its categorical columns."""
+    hasher = FeatureHasher(inputCols=list(cols), outputCol=out, numFeatures=num_features, categoricalCols=list(cols))
+    return hasher.transform(df)
 
 
 def one_hot_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:

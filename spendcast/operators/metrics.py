@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.operators.joins import broadcast_if_small
+from spendcast.session import checkpoint_root
+
 
 def metric_columns(y: Column, p: Column) -> list[Column]:
     err = y - p
@@ -39,11 +42,12 @@ def regression_metrics(
 def group_mean_baseline(view: DataFrame, by: str, label: str = "label") -> DataFrame:
     """Each row with ``prediction`` = mean label of its ``by`` group (NULL and NaN are groups).
 
-    The group means are a small aggregate joined back on the key, so a hot
-    category never lands in one task.
+    The group means are stored, counted and, if few, broadcast, so the rows of
+    a hot category stay where they are.
     """
-    means = view.groupBy(F.col(by).alias("_g")).agg(F.avg(label).alias("prediction"))
-    return view.join(means, view[by].eqNullSafe(means["_g"])).drop("_g")
+    checkpoint_root(view.sparkSession)
+    means = view.groupBy(F.col(by).alias("_g")).agg(F.avg(label).alias("prediction")).checkpoint()
+    return view.join(broadcast_if_small(means), F.col(by).eqNullSafe(F.col("_g"))).drop("_g")
 
 
 def residuals_by_segment(

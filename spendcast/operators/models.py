@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from spendcast.operators.features import FillMissing, term_slots
+from spendcast.operators.features import FillMissing, hashed, vector_entries
 from spendcast.session import checkpoint_root
 from spendcast.spec import PURCHASES, FeatureSpec
 
@@ -77,7 +77,8 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def live_hash_slots(train: DataFrame, cols: Sequence[str], hash_dim: int) -> list[int]:
     """Distinct hashed slots of the training terms (at most hash_dim integers)."""
-    return sorted({r["slot"] for r in term_slots(train, cols, hash_dim).collect()})
+    slots = hashed(train, cols, hash_dim).select(F.explode(vector_entries("_hashed")).alias("e"))
+    return sorted(r["slot"] for r in slots.select("e.slot").distinct().collect())
 
 
 def fit_hashed_ridge(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import is_usable, usable_or_null
 from spendcast.functions.time import utc_day, utc_stamp
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.operators.ordering import prefix_sums
 from spendcast.session import checkpoint_root
 
@@ -258,10 +259,10 @@ def ks_prediction_drift(log: DataFrame) -> DataFrame:
         F.max("scored_at").alias("current_scored_at"),
         F.min("scored_at").alias("previous_scored_at"),
         F.count("*").alias("_runs"),
-    ).where(F.col("_runs") == 2).drop("_runs")
+    ).where(F.col("_runs") == 2).drop("_runs").checkpoint()
     counted = (
         log.where(is_usable("prediction"))
-        .join(pair, "pred_table")
+        .join(broadcast_if_small(pair), "pred_table")
         .where((F.col("scored_at") == F.col("current_scored_at")) | (F.col("scored_at") == F.col("previous_scored_at")))
         .groupBy("pred_table", F.col("prediction").alias("x"))
         .agg(

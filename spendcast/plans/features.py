@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,43 +58,22 @@ def one_hot_encode(spark: SparkSession, tables: str) -> DataFrame:
 def hash_features(spark: SparkSession, tables: str) -> DataFrame:
     """Hashed categorical slots of every distinct training line, in long form."""
     lines = P.dedupe_lines(read_table(spark, tables, "purchase_train"))
-    return FE.hashed_long(lines, PURCHASES.categorical, M.HASH_DIM)
-
-
-def _numeric_long(lines: DataFrame, filled_cols: list[str], first_slot: F.Column | int) -> DataFrame:
-    start = first_slot if isinstance(first_slot, F.Column) else F.lit(first_slot)
-    long = lines.select("line_id", F.explode(F.array(*[
-        F.struct((start + F.lit(i)).cast("int").alias("slot"), F.col(c).alias("value"))
-        for i, c in enumerate(filled_cols)
-    ])).alias("kv")).select("line_id", "kv.slot", "kv.value")
-    return long.where(F.col("value") != 0)
+    return FE.vector_long(FE.hashed(lines, PURCHASES.categorical, M.HASH_DIM), "_hashed")
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     """The linear model's input vector per labelled line: hashed block, then mean-filled numerics."""
     nums = list(PURCHASES.numeric)
     fill = FE.FillMissing(inputCols=nums, outputCols=nums, strategy="mean").fit(_view(spark, tables))
-    lines = fill.transform(_distinct_view(spark, tables))
-    hashed = FE.hashed_long(lines, PURCHASES.categorical, M.HASH_DIM)
-    return hashed.unionByName(_numeric_long(lines, nums, M.HASH_DIM))
+    lines = FE.hashed(fill.transform(_distinct_view(spark, tables)), PURCHASES.categorical, M.HASH_DIM)
+    assembler = VectorAssembler(inputCols=["_hashed", *nums], outputCol="_features", handleInvalid="keep")
+    return FE.vector_long(assembler.transform(lines), "_features")
 
 
 def preprocess_by_role(spark: SparkSession, tables: str) -> DataFrame:
     """The boosted model's input vector per labelled line: one-hot block, then median-filled numerics."""
-    cats, nums = list(PURCHASES.categorical), list(PURCHASES.numeric)
-    view = _view(spark, tables)
-    mode = FE.FillMissing(inputCols=cats, outputCols=cats, strategy="mode").fit(view)
-    median = FE.FillMissing(inputCols=nums, outputCols=nums, strategy="median").fit(view)
-    vocab = FE.one_hot_vocabulary(mode.transform(view), cats)
-    size = vocab.agg(F.count("*")).scalar()
-    lines = median.transform(mode.transform(_distinct_view(spark, tables)))
-    long = lines.select("line_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cats
-    ])).alias("kv")).select("line_id", "kv.column_name", "kv.value")
-    onehot = long.join(vocab, ["column_name", "value"]).select(
-        "line_id", F.col("global_slot").alias("slot"), F.lit(1.0).alias("value")
-    )
-    return onehot.unionByName(_numeric_long(lines, nums, size))
+    prep = M.boosted_preprocessing(_view(spark, tables))
+    return FE.vector_long(prep.transform(_distinct_view(spark, tables)), "_features")
 
 
 def linear_regression_fit(spark: SparkSession, tables: str) -> DataFrame:

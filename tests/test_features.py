@@ -41,7 +41,7 @@ def test_fill_values_small_cases(spark):
 
 def test_hash_slot_of_known_term(spark):
     df = spark.createDataFrame([("M",), ("ab",)], "Gender string")
-    slots = {r.value: r.slot for r in FE.term_slots(df, ["Gender"], 262144).collect()}
+    slots = {r.Gender: r.slot for r in FE.vector_long(FE.hashed(df, ["Gender"], 262144), "_hashed", "Gender").collect()}
     assert slots["M"] == 106623 and slots["ab"] == 137303
 
 
@@ -107,18 +107,28 @@ def test_metrics_definition(spark):
     assert MT.regression_metrics(const).first().r2 is None
 
 
-def test_preprocess_by_role_matches_boosted_pipeline(spark, odd):
-    from spendcast.operators import prepare as P
+def test_preprocess_by_role_matches_vocabulary_and_fill_values(spark, odd):
+    from spendcast.functions.numeric import lenient_number
+    from spendcast.spec import PURCHASES
 
-    raw = spark.read.parquet(f"{odd}/purchase_train.parquet")
-    view = P.feature_label_view(raw)
-    prep = M.boosted_preprocessing(view)
-    lines = P.dedupe_lines(P.feature_label_view(raw, keep_key=True)).where(F.col("line_id") % 40 == 0)
-    ids = [r.line_id for r in lines.select("line_id").collect()]
-    want = _vector_long(prep.transform(lines), "_features")
-    got = sorted(tuple(r) for r in PF.preprocess_by_role(spark, odd).where(F.col("line_id").isin(ids)).collect())
-    assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in want]
-    assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for (_, _, x), (_, _, y) in zip(got, want))
+    vocabulary = {(r.column_name, r.value): r.global_slot for r in PF.one_hot_encode(spark, odd).collect()}
+    modes = {r.column_name: r.fill_value for r in PF.impute_mode(spark, odd).collect()}
+    medians = {r.column_name: r.fill_value for r in PF.impute_median(spark, odd).collect()}
+    raw = spark.read.parquet(f"{odd}/purchase_train.parquet").where("line_id % 40 = 0").dropDuplicates(["line_id"])
+    numbers = [lenient_number(c).alias(c) for c in (*PURCHASES.numeric, PURCHASES.label)]
+    want = {}
+    for r in raw.select("line_id", *PURCHASES.categorical, *numbers).collect():
+        if r[PURCHASES.label] is None or r[PURCHASES.label] != r[PURCHASES.label]:
+            continue
+        for c in PURCHASES.categorical:
+            want[r.line_id, vocabulary[c, modes[c] if r[c] is None else r[c]]] = 1.0
+        for i, c in enumerate(PURCHASES.numeric):
+            x = medians[c] if r[c] is None or r[c] != r[c] else r[c]
+            if x:
+                want[r.line_id, len(vocabulary) + i] = x
+    ids = sorted({line for line, _ in want})
+    got = PF.preprocess_by_role(spark, odd).where(F.col("line_id").isin(ids)).collect()
+    assert len(got) == len(want) and {(r.line_id, r.slot): r.value for r in got} == want
 
 
 def test_approximate_median_rank_bound(spark, sf001):

@@ -45,3 +45,20 @@ def test_scoring_runs_without_python(spark, odd):
     scored = M.predict(model, P.scoring_projection(spark.read.parquet(os.path.join(odd, "purchase_score.parquet"))))
     p = plan(scored)
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_category_and_series_keys_move_no_data_rows(spark, sf001):
+    """With automatic broadcasts off, only counted small sides are broadcast,
+    and vectors are read in place."""
+    from spendcast.plans import features as PF
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (PF.hash_features, PF.assemble_features, PF.preprocess_by_role):
+            p = plan(report(spark, sf001))
+            assert "Join" not in p and p.count("Exchange") == 1 and "hashpartitioning(line_id" in p
+        for report in (PF.regression_metrics, PF.regression_metrics_by_segment):
+            p = plan(report(spark, sf001))
+            assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "hashpartitioning(Product_Category_1" not in p
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
