@@ -1,12 +1,10 @@
-"""Bounded samples for fitting, and joins that broadcast only what is small."""
+"""Bounded samples for fitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-
 
 def hash_share(*columns: str):
     """A number from 0 up to 1 that depends on the values alone."""
@@ -23,10 +21,3 @@ def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(hash_share(key) < rows / total).limit(rows + rows // 10)
-
-
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join if the counted rows are few; otherwise the join
-    shuffles. ``df`` is counted, so it should be stored or cheap, and its rows
-    short."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
