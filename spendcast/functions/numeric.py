@@ -44,6 +44,13 @@ def is_usable(c: Column | str) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
+def is_finite(c: Column | str) -> Column:
+    """A double that is neither NULL, NaN nor infinite; never NULL itself."""
+    col = F.col(c) if isinstance(c, str) else c
+    # NaN sorts above every number.
+    return F.coalesce(F.abs(col) < F.lit(float("inf")), F.lit(False))
+
+
 def usable_or_null(c: Column | str) -> Column:
     """The value when usable, else NULL (NaN becomes NULL)."""
     col = F.col(c) if isinstance(c, str) else c

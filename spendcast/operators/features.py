@@ -4,8 +4,8 @@ State is learned from training rows only and stored in pipeline stages, so
 scoring applies exactly the saved state and learns nothing.
 
 - ``FillMissing``: per column fill value by mean, exact median, approximate
-  median or most frequent value. NULL and NaN are missing for numbers; only
-  NULL is missing for text (the text 'null' is a category). The statistics
+  median or most frequent value. NULL, NaN and infinities are missing for
+  numbers; only NULL is missing for text (the text 'null' is a category). The statistics
   are Spark aggregates; only one value per column reaches the Spark driver.
 - Hashing: Spark's ``FeatureHasher`` (MurmurHash3 of 'column=value', NULL
   adds nothing). The long (line, slot, value) reports read the entries of the
@@ -28,7 +28,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.numeric import is_usable, lenient_number
+from spendcast.functions.numeric import is_finite, lenient_number
 from spendcast.operators.inputs import most_common
 from spendcast.operators.quantiles import approx_median, exact_median
 
@@ -50,7 +50,7 @@ def fill_state(df: DataFrame, cols: Sequence[str], strategy: str) -> DataFrame:
     if strategy == "mean":
         aggs = []
         for c in cols:
-            u = F.when(is_usable(c), F.col(c))
+            u = F.when(is_finite(c), F.col(c))
             aggs += [F.avg(u).alias(f"{c}__fill"), F.count(u).alias(f"{c}__used")]
         wide = df.agg(*aggs)
         return wide.select(F.explode(F.array(*[
@@ -59,7 +59,7 @@ def fill_state(df: DataFrame, cols: Sequence[str], strategy: str) -> DataFrame:
             for c in cols
         ])).alias("s")).select("s.*")
     if strategy in ("median", "median_approx"):
-        long = _long(df, cols, "double")
+        long = _long(df, cols, "double").where(is_finite("v"))
         fn = exact_median if strategy == "median" else approx_median
         med = fn(long, "v", ["column_name"]).select(
             "column_name", F.col("median").cast("double").alias("fill_value"),
@@ -101,6 +101,9 @@ class FillMissing(Estimator, _FillParams, DefaultParamsReadable, DefaultParamsWr
         cols = self.getInputCols()
         strategy = self.getOrDefault(self.strategy)
         rows = {r["column_name"]: r["fill_value"] for r in fill_state(dataset, cols, strategy).collect()}
+        empty = [c for c in cols if rows.get(c) is None]
+        if empty and strategy != "mode":
+            raise ValueError(f"no usable number to learn a fill value from in: {', '.join(empty)}")
         model = FillMissingModel(
             inputCols=cols,
             outputCols=self.getOutputCols(),
@@ -130,7 +133,7 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
         if self.getOrDefault(self.textual):
             return F.coalesce(F.col(c), F.lit(value).cast("string"))
         x = lenient_number(c) if text_input else F.col(c).cast("double")
-        return F.coalesce(F.when(is_usable(x), x), F.lit(value).cast("double"))
+        return F.coalesce(F.when(is_finite(x), x), F.lit(value).cast("double"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         types = dict(dataset.dtypes)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import is_blank_text, is_number_text, is_usable, lenient_number
-from spendcast.spec import PURCHASES, FeatureSpec
+from spendcast.spec import DEFAULT_TEST_TABLE, DEFAULT_TRAIN_TABLE, PURCHASES, FeatureSpec
 
 
 def missing_columns(columns: Iterable[str], required: Sequence[str]) -> list[str]:
@@ -30,10 +30,10 @@ def scoring_required(spec: FeatureSpec = PURCHASES) -> list[str]:
 
 
 def require_columns(df: DataFrame, required: Sequence[str], table_name: str) -> None:
-    """Raise ValueError naming the table and every missing column (case-sensitive)."""
+    """Fail, naming the table, if any required column is absent (case-sensitive)."""
     missing = missing_columns(df.columns, required)
     if missing:
-        raise ValueError(f"Missing required columns in {table_name}: {missing}")
+        raise ValueError(f"table {table_name} lacks the columns {', '.join(missing)}")
 
 
 def missing_columns_report(
@@ -62,16 +62,20 @@ def safe_numeric_cast(df: DataFrame, spec: FeatureSpec = PURCHASES) -> DataFrame
     return df.select(spec.key, *_lenient([*spec.numeric, spec.label]))
 
 
-def training_projection(df: DataFrame, spec: FeatureSpec = PURCHASES, keep_key: bool = False) -> DataFrame:
+def training_projection(
+    df: DataFrame, spec: FeatureSpec = PURCHASES, keep_key: bool = False, table_name: str = DEFAULT_TRAIN_TABLE
+) -> DataFrame:
     """Categoricals as received, numerics and label as lenient doubles, in fixed order."""
-    require_columns(df, training_required(spec), "training input")
+    require_columns(df, training_required(spec), table_name)
     key = [spec.key] if keep_key and spec.key in df.columns else []
     return df.select(*key, *spec.categorical, *_lenient([*spec.numeric, spec.label]))
 
 
-def scoring_projection(df: DataFrame, spec: FeatureSpec = PURCHASES, keep: Sequence[str] = ()) -> DataFrame:
+def scoring_projection(
+    df: DataFrame, spec: FeatureSpec = PURCHASES, keep: Sequence[str] = (), table_name: str = DEFAULT_TEST_TABLE
+) -> DataFrame:
     """Ids that exist, then the nine features (numerics lenient); labels dropped."""
-    require_columns(df, scoring_required(spec), "scoring input")
+    require_columns(df, scoring_required(spec), table_name)
     ids = [c for c in spec.ids if c in df.columns]
     return df.select(*keep, *ids, *spec.categorical, *_lenient(spec.numeric))
 

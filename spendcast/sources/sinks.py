@@ -4,7 +4,8 @@
   table) is a folder of immutable versions, ``<path>/v=<stamp>``; each write
   adds a version and ``read_version`` reads the newest committed one.
   Replacing a snapshot therefore never removes the previous one, and a
-  failed write leaves the current version untouched.
+  failed write leaves the current version untouched. ``publish_version``
+  gives the newest one a name, for ``spark.table``.
 - ``append_table``: history, run and version records only grow.
 - ``append_attempt``: deliveries that may be replayed (a load day, a scoring
   run) are appended under an ``attempt`` partition; readers resolve each key
@@ -88,6 +89,13 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
+def publish_version(spark: SparkSession, path: str, name: str) -> None:
+    """Let the view ``name`` of the session's catalog show the newest version of
+    a snapshot table, and nothing of earlier ones."""
+    folder = current_version(spark, path).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows; the first append creates the table with df's columns."""
     writer = df.write.mode("append")

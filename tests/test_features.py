@@ -39,6 +39,16 @@ def test_fill_values_small_cases(spark):
     assert empty.fill_value is None and empty.values_used == 0
 
 
+def test_infinities_are_filled_and_empty_columns_named(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(1.0, None), (inf, None), (-inf, float("nan")), (3.0, inf)], "x double, y double")
+    for strategy in ("mean", "median"):
+        model = FE.FillMissing(inputCols=["x"], outputCols=["x_f"], strategy=strategy).fit(df)
+        assert [r.x_f for r in model.transform(df).collect()] == [1.0, 2.0, 2.0, 3.0]
+        with pytest.raises(ValueError, match="in: y$"):
+            FE.FillMissing(inputCols=["x", "y"], outputCols=["a", "b"], strategy=strategy).fit(df)
+
+
 def test_hash_slot_of_known_term(spark):
     df = spark.createDataFrame([("M",), ("ab",)], "Gender string")
     slots = {r.Gender: r.slot for r in FE.vector_long(FE.hashed(df, ["Gender"], 262144), "_hashed", "Gender").collect()}

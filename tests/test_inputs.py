@@ -109,7 +109,7 @@ def test_check_required_columns(spark, sf001):
         "City_Category", "Stay_In_Current_City_Years", "Occupation", "Marital_Status",
         "Product_Category_1", "Product_Category_2", "Product_Category_3", "Purchase"}
     df = spark.createDataFrame([(1,)], "Gender int")
-    with pytest.raises(ValueError, match="Age"):
+    with pytest.raises(ValueError, match="t lacks the columns Age, Occupation"):
         require_columns(df, ["Gender", "Age", "Occupation"], "t")
 
 

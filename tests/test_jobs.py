@@ -41,7 +41,14 @@ def test_linear_job_records_run_and_version(spark, odd, trained):
     usable = raw.where(is_usable(lenient_number("Purchase"))).count()
     assert result.train_rows + result.valid_rows == usable
     assert result.dropped_rows == raw.count() - usable
-    assert abs(result.rmse - TR.evaluate_holdout(store.model_path(result.run_id), raw).first().rmse) < 1e6
+    from spendcast.operators import split as S
+    from spendcast.operators.prepare import feature_label_view
+
+    held_out = S.keyed_hash_split(feature_label_view(raw, keep_key=True), "line_id", 42).where(F.col("side") == S.VALID)
+    errors = [r.label - r.prediction for r in M.predict(M.load_model(store.model_path(result.run_id)), held_out).collect()]
+    assert len(errors) == result.valid_rows
+    assert result.rmse == pytest.approx((sum(e * e for e in errors) / len(errors)) ** 0.5)
+    assert result.mae == pytest.approx(sum(map(abs, errors)) / len(errors))
 
 
 def test_reloaded_model_predicts_identically(spark, odd, trained):
@@ -69,7 +76,8 @@ def test_score_twice_then_gate(spark, odd, trained):
     first = SC.score_and_monitor_job(spark, raw, runs, pred_path=f"{root}/pred", history_path=history, clock=clock)
     assert first.first().status == "ok"
     second = SC.score_and_monitor_job(spark, raw, runs, pred_path=f"{root}/pred", history_path=history,
-                                      clock=clock + dt.timedelta(hours=1))
+                                      clock=clock + dt.timedelta(hours=1), pred_view="current_spend_predictions")
+    assert spark.table("current_spend_predictions").count() == raw.count()
     assert second.first().status == "ok"
     # A made-up shift of the product mix, so the third run's predictions drift.
     shifted = raw.withColumn("Product_Category_1", F.lit("1"))
@@ -179,6 +187,30 @@ def test_upserts_are_idempotent_and_order_free(spark, odd, scratch_dir):
     assert TB.current_training_rows(spark, f"{scratch_dir}/t").count() == once == TB.curate(raw).count()
 
 
+def test_deliveries_without_usable_rows(spark, odd, scratch_dir):
+    """A first delivery may hold no usable row; an empty snapshot hides nothing."""
+    raw = read_table(spark, odd, "purchase_train")
+    unlabelled = raw.withColumn("Purchase", F.lit(None).cast("string"))
+    changes, snapshot = f"{scratch_dir}/changes", f"{scratch_dir}/snapshot"
+    TB.merge_training_days(spark, unlabelled, changes_path=changes)
+    TB.compact_training_rows(spark, changes, snapshot)
+    assert TB.current_training_rows(spark, changes, snapshot_path=snapshot).count() == 0
+    TB.merge_training_days(spark, raw, changes_path=changes)
+    assert TB.current_training_rows(spark, changes, snapshot_path=snapshot).count() == TB.curate(raw).count()
+    curated = TB.curate_training_table(
+        spark, unlabelled, curated_path=f"{scratch_dir}/curated", quarantine_path=f"{scratch_dir}/quarantine"
+    )
+    assert curated.count() == 0
+
+    log = read_table(spark, odd, "scored_purchases")
+    serving, kept = f"{scratch_dir}/serving", f"{scratch_dir}/kept"
+    TB.merge_prediction_runs(spark, log.where("false"), changes_path=serving)
+    TB.compact_serving_predictions(spark, serving, kept)
+    TB.merge_prediction_runs(spark, log, changes_path=serving)
+    people = log.where("User_ID IS NOT NULL").select("pred_table", "User_ID").distinct().count()
+    assert TB.serving_predictions(spark, serving, kept).count() == people
+
+
 def test_backfill_is_idempotent_and_append_grows(spark, odd, scratch_dir):
     history = f"{scratch_dir}/history"
     read_table(spark, odd, "monitor_history").write.parquet(history)
