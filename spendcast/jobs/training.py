@@ -175,7 +175,7 @@ def train_boosted_job(
         M.save_model(model, path)
         saved = M.load_model(path)
         inputs = train.select(*spec.features)
-        save_signature(path.rsplit("/", 1)[0], inputs, M.predict(saved, inputs.limit(50)))
+        save_signature(path.rsplit("/", 1)[0], inputs, M.predict(saved, inputs))
         m = MT.regression_metrics(M.predict(saved, valid)).first()
         n_train, n_valid, dropped = _side_counts(capped, sided)
     finally:

@@ -187,6 +187,17 @@ def test_upserts_are_idempotent_and_order_free(spark, odd, scratch_dir):
     assert TB.current_training_rows(spark, f"{scratch_dir}/t").count() == once == TB.curate(raw).count()
 
 
+def test_one_load_day_is_merged_alone(spark, odd, scratch_dir):
+    from spendcast.functions.time import utc_day
+
+    raw = read_table(spark, odd, "purchase_train")
+    day = raw.select(utc_day("loaded_at").alias("d")).groupBy("d").count().orderBy(F.desc("count"), "d").first().d
+    TB.merge_training_days(spark, raw, changes_path=scratch_dir, days=[day])
+    merged = TB.current_training_rows(spark, scratch_dir)
+    assert merged.count() == TB.curate(raw).where(utc_day("loaded_at") == day).count() > 0
+    assert [r.load_day for r in merged.select("load_day").distinct().collect()] == [day]
+
+
 def test_deliveries_without_usable_rows(spark, odd, scratch_dir):
     """A first delivery may hold no usable row; an empty snapshot hides nothing."""
     raw = read_table(spark, odd, "purchase_train")
