@@ -6,6 +6,9 @@ are therefore the ids of its space-led words in order, and each distinct word
 needs encoding once. Texts where that cut is not certain (three blanks in a
 row around a space, or a special token's string) and all other kinds of
 tokenizer go to the library whole.
+
+A word of letters, with or without marks after it, is cut no further than
+before those marks, so its parts go straight to the library's merge model.
 """
 
 from __future__ import annotations
@@ -21,6 +24,14 @@ from spendcast.llm.words import WordTable, resident
 
 _SPACE_THEN_BLANK = re.compile(r" (?:\s|\Z)")
 _UNSURE_CUT = re.compile(r"(?<=\s) (?:\s|\Z)")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # no apostrophe: it may begin an ending such as 's
+
+# Byte-level vocabularies write each byte as one character: printable Latin-1
+# characters as themselves, all other bytes as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = sorted(set(range(256)) - set(_PRINTABLE))
+_BYTE_NAMES = [chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256)]
+_SPACE_NAME = _BYTE_NAMES[ord(" ")]
 
 
 def tokenizer_version(path: str) -> str:
@@ -46,11 +57,31 @@ class TextEncoder:
             and not cut.get("add_prefix_space", True)
             and spec["model"].get("type") == "BPE"
         )
-        self._special = [t["content"] for t in spec.get("added_tokens") or []]
+        special = [re.escape(t["content"]) for t in spec.get("added_tokens") or []]
+        self._has_special = re.compile("|".join(special) or r"(?!)").search
+        self._merges = self._library.model
+        self._marks: dict[str, list[int]] = {}
         self._words = WordTable(self._encode_all)
 
+    def _merge(self, part: str) -> list[int]:
+        named = part.replace(" ", _SPACE_NAME) if part.isascii() else "".join([_BYTE_NAMES[b] for b in part.encode()])
+        return [t.id for t in self._merges.tokenize(named)]
+
+    def _encode_word(self, word: str) -> list[int] | None:
+        """Ids of a word of letters and up to three marks; None for any other text."""
+        stem = word.rstrip(_MARKS)
+        marks = word[len(stem) :]
+        if len(marks) > 3 or not stem.removeprefix(" ").isalpha() or self._has_special(word):
+            return None
+        if marks and marks not in self._marks:
+            self._marks[marks] = self._merge(marks)
+        return self._merge(stem) + self._marks[marks] if marks else self._merge(stem)
+
     def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        runs = [e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        runs = [self._encode_word(t) if self._by_word else None for t in texts]
+        others = [i for i, run in enumerate(runs) if run is None]
+        for i, e in zip(others, self._library.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            runs[i] = e.ids
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
         flat = np.fromiter((i for run in runs for i in run), np.uint32, int(lengths.sum()))
         return flat, lengths
@@ -58,7 +89,7 @@ class TextEncoder:
     def _cut(self, text: str) -> list[str]:
         if (
             not self._by_word
-            or any(s in text for s in self._special)
+            or self._has_special(text)
             or (_SPACE_THEN_BLANK.search(text) and _UNSURE_CUT.search(text))
         ):
             return [text]

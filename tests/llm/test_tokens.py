@@ -11,6 +11,7 @@ from spendcast.llm.wavelet import WaveletMatrix, read_documents, read_matrix, wr
 BLANKS = [
     "", " ", "  ", "  a  b   c\n\n d  ", " a", "a \n b\n c  ", "a\n\n  b", "tab\t \tq", "nb    x", "a b \n", "it's we'll  don't", "a\0b c",
     "x<|endoftext|> y <|endoftext|>", "z  <|endoftext|>", "word " * 60_000,
+    "Größe, naïve!? (see) end.) wait.... x² Ⅷ 3rd rock'n'roll' it's, 'tis '' don't. _a_ a_b well-known 你好。 Привет, e\u0301t\u00e9 \u00ad",
 ]
 
 
