@@ -198,6 +198,33 @@ def test_one_load_day_is_merged_alone(spark, odd, scratch_dir):
     assert [r.load_day for r in merged.select("load_day").distinct().collect()] == [day]
 
 
+def test_days_and_runs_merge_one_at_a_time(spark, odd, scratch_dir):
+    """A line delivered on two days takes its later row, in one go or day by day."""
+    line = read_table(spark, odd, "purchase_train").limit(1).drop("line_id", "loaded_at", "Purchase")
+    loads = spark.createDataFrame(
+        [(1, "2026-03-02 01:00:00", "20"), (1, "2026-03-01 23:00:00", "10"), (2, "2026-03-01 05:00:00", "30"),
+         (2, "2026-03-03 05:00:00", "null"), (3, None, "40"), (1, "2026-03-02 01:00:00", "20")],
+        "line_id long, loaded_at string, Purchase string",
+    ).withColumn("loaded_at", F.to_timestamp("loaded_at"))
+    raw = loads.crossJoin(line)
+    TB.merge_training_days(spark, raw, changes_path=f"{scratch_dir}/all")
+    TB.merge_each_training_day(spark, raw, changes_path=f"{scratch_dir}/each")
+    for path in ("all", "each"):
+        rows = TB.current_training_rows(spark, f"{scratch_dir}/{path}").collect()
+        assert sorted((r.line_id, r.Purchase, str(r.load_day)) for r in rows) == [
+            (1, 20.0, "2026-03-02"), (2, 30.0, "2026-03-01"), (3, 40.0, "None")
+        ]
+    assert spark.read.parquet(f"{scratch_dir}/each").select("attempt").distinct().count() == 3
+
+    log = read_table(spark, odd, "scored_purchases")
+    TB.merge_prediction_runs(spark, log, changes_path=f"{scratch_dir}/runs")
+    TB.merge_each_prediction_run(spark, log, changes_path=f"{scratch_dir}/run")
+    together, apart = (
+        sorted(repr(tuple(r)) for r in TB.serving_predictions(spark, f"{scratch_dir}/{path}").collect()) for path in ("runs", "run")
+    )
+    assert together == apart
+
+
 def test_deliveries_without_usable_rows(spark, odd, scratch_dir):
     """A first delivery may hold no usable row; an empty snapshot hides nothing."""
     raw = read_table(spark, odd, "purchase_train")
