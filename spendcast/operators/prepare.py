@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import is_blank_text, is_number_text, is_usable, lenient_number
@@ -84,18 +84,20 @@ def usable_label(df: DataFrame, label: str = "label") -> Column:
     return is_usable(F.col(label))
 
 
-def feature_label_view(df: DataFrame, spec: FeatureSpec = PURCHASES, keep_key: bool = False) -> DataFrame:
-    """Rows with a usable label: the nine features and ``label`` as a double."""
+def feature_label_view(
+    df: DataFrame, spec: FeatureSpec = PURCHASES, keep_key: bool = False, report: Observation | str | None = None
+) -> DataFrame:
+    """Rows with a usable label: the nine features and ``label`` as a double.
+
+    With ``report``, the run that reads the view also counts the rows it sets
+    aside, as the observed metric ``removed_rows`` of that name.
+    """
     projected = training_projection(df, spec, keep_key=keep_key).withColumnRenamed(spec.label, "label")
+    if report is not None:
+        projected = projected.observe(report, F.count_if(~is_usable("label")).alias("removed_rows"))
     return projected.where(is_usable("label"))
 
 
-def unusable_label_count(df: DataFrame, spec: FeatureSpec = PURCHASES) -> DataFrame:
-    """One row: how many rows feature_label_view sets aside (NULL or NaN label)."""
-    lab = lenient_number(spec.label)
-    return df.agg(F.count_if(~is_usable(lab)).alias("removed_rows"))
-
-
 def dedupe_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per key. Copies of a line are identical, so any copy is kept."""
     return df.dropDuplicates([key])

@@ -48,8 +48,9 @@ def scoring_projection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feature_label_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Training rows with a usable label, label as a double."""
-    return P.feature_label_view(_train(spark, tables))
+    """Training rows with a usable label, label as a double. The rows set aside
+    are counted as the observed metric ``feature_label_view.removed_rows``."""
+    return P.feature_label_view(_train(spark, tables), report="feature_label_view")
 
 
 def dedupe_training_rows(spark: SparkSession, tables: str) -> DataFrame:

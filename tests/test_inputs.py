@@ -142,13 +142,16 @@ def test_scoring_projection_keeps_only_present_ids(spark):
 
 
 def test_feature_label_view_keeps_only_numeric_labels(spark):
-    from spendcast.operators.prepare import feature_label_view, unusable_label_count
+    from pyspark.sql import Observation
+
+    from spendcast.operators.prepare import feature_label_view
 
     cols = "Gender string, Age string, City_Category string, Stay_In_Current_City_Years string, " \
            "Occupation string, Marital_Status string, Product_Category_1 string, Product_Category_2 string, " \
            "Product_Category_3 string, Purchase string"
     rows = [("M", "0-17", "A", "1", "1", "0", "3", None, None, label) for label in ("5", "null", "NaN")]
     df = spark.createDataFrame(rows, cols)
-    kept = feature_label_view(df).collect()
+    removed = Observation()
+    kept = feature_label_view(df, report=removed).collect()
     assert [r.label for r in kept] == [5.0]
-    assert unusable_label_count(df).first().removed_rows == 2
+    assert removed.get == {"removed_rows": 2}
