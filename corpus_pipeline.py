@@ -38,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents without ten words in a row from a benchmark item."""
+    """Keep documents without ten words in a row from a benchmark item, and
+    without a reworded item."""
     found = contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("id").alias("doc_id"))
+    hit = found.where("n_hit > 0 OR near").select(F.col("id").alias("doc_id"))
     return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
 
 

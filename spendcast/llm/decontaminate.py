@@ -10,7 +10,7 @@ term by term against the full lists. Everything is a join or an aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.operators.joins import broadcast_if_small
@@ -129,42 +129,74 @@ def exact_matches(index: DataFrame, terms: DataFrame, window: int = 10) -> DataF
     )
 
 
-def near_matches(index: DataFrame, terms: DataFrame, slack: int = 5, share: float = 0.8) -> DataFrame:
+def near_matches(
+    index: DataFrame, terms: DataFrame, slack: int = 5, share: float = 0.8, least_words: int = 10, agree: int = 2
+) -> DataFrame:
     """(doc, item, item_ids, pos, matched): stretches of a document that hold at
-    least ``share`` of an item's words, each within ``slack`` words of its place.
-
-    Words may be missing, added or replaced in between. The starting points are
-    the rarest fifth (and one) of the words that could be missing.
+    least ``share`` of an item's words, each near its place.
+
+    Words may be missing, added or replaced in between. Near is within ``slack``
+    words, or within as many as may be missing if those are more. Each word of
+    the document stands for one word of the item. Items of fewer than
+    ``least_words`` words are left out: with one word changed, they are often
+    another sentence. A search starts where ``agree`` of an item's rarest words
+    stand; so many are looked up that no match can lack them.
     """
     counts = index.where(F.col("term") != END).groupBy("term").agg(F.count("*").alias("n"))
-    rank = Window.partitionBy("item").orderBy("n", "place")
-    may_miss = F.floor(F.col("item_words") * (1 - share)) + 1
-    ranked = terms.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    rare = ranked.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= may_miss)
-    # Two neighbouring stretches of shifts overlap by half, so any shifts up to
-    # ``slack`` apart fall into one of them together.
-    stretch = F.floor((F.col("pos") - F.col("place")) / (slack + 1))
+    sized = terms.where(F.col("item_words") >= least_words).withColumn(
+        "needed", F.greatest(F.lit(agree), F.ceil(F.round(F.col("item_words") * share, 6)))
+    ).withColumn("may_miss", F.col("item_words") - F.col("needed"))
+    sized = sized.withColumn("width", F.greatest(F.lit(slack), "may_miss") + 1)
+    ranked = (
+        sized.join(counts, "term", "left").groupBy("item", "width", "may_miss")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "term"))).alias("listed"))
+    )
+    rare = ranked.select("item", "width", F.inline(F.slice("listed", F.lit(1), (F.col("may_miss") + agree).cast("int"))))
+    # Two neighbouring stretches of shifts overlap by half, so any shifts less
+    # than ``width`` apart fall into one of them together.
+    stretch = F.floor((F.col("pos") - F.col("place")) / F.col("width"))
     stretches = F.explode(F.array(stretch, stretch - 1)).alias("stretch")
-    starts = index.join(rare.select("item", "place", "term"), "term").select("doc", "item", stretches).distinct()
-    placed = index.join(starts.select("doc").distinct(), "doc", "left_semi").join(terms, "term")
+    starts = (
+        index.join(broadcast_if_small(rare.where("n > 0").select("item", "width", "place", "term").checkpoint()), "term")
+        .select("doc", "item", "place", stretches).groupBy("doc", "item", "stretch")
+        .agg(F.size(F.collect_set("place")).alias("places")).where(F.col("places") >= agree)
+        .select("doc", "item", "stretch").checkpoint()
+    )
+    wanted = starts.select("doc", "item").distinct().join(broadcast_if_small(sized.select("item", "width", "place", "term").checkpoint()), "item")
+    docs = broadcast_if_small(starts.select("doc").distinct().checkpoint(), 50_000)
+    by_term = (
+        index.join(docs, "doc", "left_semi").join(wanted, ["doc", "term"])
+        .select("doc", "item", "term", "place", "pos", stretches).join(starts, ["doc", "item", "stretch"], "left_semi")
+        .groupBy("doc", "item", "stretch", "term")
+        .agg(F.least(F.size(F.collect_set("place")), F.size(F.collect_set("pos"))).alias("matched"), F.min("pos").alias("pos"))
+    )
     return (
-        placed.select("doc", "item", "item_ids", "item_words", "place", "pos", stretches)
-        .join(starts, ["doc", "item", "stretch"], "left_semi")
-        .groupBy("doc", "item", "item_ids", "item_words", "stretch")
-        .agg(F.count_distinct("place").alias("matched"), F.min("pos").alias("pos"))
-        .where(F.col("matched") >= F.col("item_words") * share)
-        .groupBy("doc", "item", "item_ids").agg(F.max(F.struct("matched", -F.col("pos"))).alias("best"))
-        .select("doc", "item", "item_ids", (-F.col("best.col2")).alias("pos"), F.col("best.matched").alias("matched"))
+        by_term.groupBy("doc", "item", "stretch").agg(F.sum("matched").alias("matched"), F.min("pos").alias("pos"))
+        .join(broadcast_if_small(sized.select("item", "item_ids", "needed").distinct().checkpoint()), "item")
+        .where(F.col("matched") >= F.col("needed"))
+        .groupBy("doc", "item", "item_ids").agg(F.max(F.struct("matched", (-F.col("pos")).alias("back"))).alias("best"))
+        .select("doc", "item", "item_ids", (-F.col("best.back")).alias("pos"), F.col("best.matched").alias("matched"))
+    )
+
+
+def _listed_ids(matches: DataFrame, name: str) -> DataFrame:
+    """(doc, name): the ids of all items matched in a document, as sorted texts.
+    Items without an id leave the document an empty list."""
+    return (
+        matches.select("doc", F.explode_outer("item_ids").alias("item")).distinct()
+        .groupBy("doc").agg(F.sort_array(F.collect_list(F.col("item").cast("string"))).alias(name))
     )
 
 
 def contamination(
     docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """How much of each document stands in a benchmark: (id, n_words, n_hit, item_ids).
+    """How much of each document stands in a benchmark: (id, n_words, n_hit, item_ids, near, near_ids).
 
     ``n_hit`` counts the words inside any exact match, once each, and
-    ``item_ids`` lists the items found, as sorted texts. NULL and wordless
+    ``item_ids`` lists the items found, as sorted texts. ``near`` says
+    whether the document holds an entire item, as it is or reworded (see
+    ``near_matches``), and ``near_ids`` lists these. NULL and wordless
     texts have no words. Rows that share an id count as one document with the
     words of the longest; NULL ids are left out. No items: nothing is hit.
     """
@@ -175,12 +207,12 @@ def contamination(
     matches = exact_matches(index, terms, window).checkpoint()
     inside = matches.select("doc", F.explode(F.sequence(F.col("pos"), F.col("pos") + F.col("span") - 1)).alias("pos"))
     hit = inside.distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    listed = (
-        matches.select("doc", F.explode("item_ids").alias("item")).distinct()
-        .groupBy("doc").agg(F.sort_array(F.collect_list(F.col("item").cast("string"))).alias("item_ids"))
-    )
+    near = near_matches(index, terms, least_words=window)
     lengths = index.where(F.col("term") == END).groupBy("doc").agg(F.max("pos").cast("long").alias("n_words"))
-    return lengths.join(hit, "doc", "left").join(listed, "doc", "left").select(
+    found = lengths.join(hit, "doc", "left").join(_listed_ids(matches, "item_ids"), "doc", "left")
+    none = F.array().cast("array<string>")
+    return found.join(_listed_ids(near, "near_ids"), "doc", "left").select(
         F.col("doc").alias("id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.coalesce("item_ids", none).alias("item_ids"),
+        F.col("near_ids").isNotNull().alias("near"), F.coalesce("near_ids", none).alias("near_ids"),
     )

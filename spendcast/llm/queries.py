@@ -78,11 +78,13 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of every document that stand in a benchmark passage of ten words."""
+    """Words of every document that stand in a benchmark passage of ten words,
+    and the benchmark items that it holds whole or reworded."""
     found = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return found.select(
         F.col("id").alias("doc_id"), F.col("n_words"), "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.col("near").alias("near_contaminated"), F.col("near_ids").alias("near_item_ids"),
     )
 
 

@@ -1,6 +1,7 @@
 import os
 import re
 
+from corpus_pipeline import drop_benchmark_passages
 from spendcast.llm import decontaminate
 from spendcast.session import new_scratch_dir
 
@@ -68,3 +69,37 @@ def test_proximity_matches_allow_changed_words(spark):
     index = decontaminate.build_index(docs, vocabulary, new_scratch_dir(spark, "test"))
     got = {r.doc: (r.pos, r.matched) for r in decontaminate.near_matches(index, terms).collect()}
     assert got == {0: (0, 10), 1: (1, 9)}
+
+
+def reworded(text, how):
+    """The text's words with every ninth one replaced, left out or followed by another."""
+    changed = {"replace": lambda w: ["changed"], "drop": lambda w: [], "add": lambda w: [w, "changed"]}[how]
+    return " ".join(x for i, w in enumerate(words(text)) for x in (changed(w) if i % 9 == 4 else [w]))
+
+
+def test_reworded_items_are_found_and_clean_documents_stay(spark, sf001):
+    items = spark.read.parquet(os.path.join(sf001, "benchmark.parquet"))
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    clean = {r.id for r in decontaminate.contamination(docs, items).where("n_hit = 0").collect()}
+    # Documents made up for the test: a reworded item between other words.
+    made = [
+        (-1 - 3 * i - j, f"some words before {reworded(r.text, how)} and some after", str(r.item_id))
+        for i, r in enumerate(items.collect()) for j, how in enumerate(("replace", "drop", "add"))
+    ]
+    both = docs.unionByName(spark.createDataFrame([m[:2] for m in made], docs.schema))
+    near = {r.id: r.near_ids for r in decontaminate.contamination(both, items).where("size(near_ids) > 0").collect()}
+    assert {m[0]: near.get(m[0]) for m in made} == {m[0]: [m[2]] for m in made}
+    assert {r.doc_id for r in drop_benchmark_passages(spark, both, sf001).collect()} == clean
+
+
+def test_near_matches_need_enough_words_once_each(spark):
+    items = spark.createDataFrame(
+        [(1, "what is the capital of france"), (2, "the cat the dog the cow the hen the pig"), (3, "one two three four five six seven eight nine ten"),
+         (None, "red orange yellow green blue indigo violet black white grey")],
+        "item_id long, text string",
+    )
+    texts = ["what is the capital of spain", "the cat dog cow hen pig", "one two x four five six y eight nine ten", "one two x four five six y eight nine z",
+             "red orange yellow green x indigo violet black white grey"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: (r.near, r.near_ids) for r in decontaminate.contamination(docs, items).collect()}
+    assert got == {0: (False, []), 1: (False, []), 2: (True, ["3"]), 3: (False, []), 4: (True, [])}
