@@ -17,11 +17,14 @@ from spendcast.llm.embeddings import near_duplicate_vectors
 from spendcast.llm.html import extract_text
 from spendcast.llm.language import fit_language_model, label_languages
 from spendcast.llm.licenses import scan_licenses
+from spendcast.llm.mixing import mix_sources
 from spendcast.llm.pieces import decode_pieces, encode_pieces
+from spendcast.llm.runs import periodic_runs
 from spendcast.llm.shards import assign_shards
 from spendcast.llm.simhash import near_duplicate_groups
 from spendcast.llm.token_counts import count_tokens
 from spendcast.llm.wavelet import read_documents, write_tokens
+from spendcast.operators.ordering import number_rows
 from spendcast.session import new_scratch_dir
 from spendcast.sources import read_table
 
@@ -117,3 +120,32 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licence texts and notices in every document."""
     return scan_licenses(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix takes from every document. The mix has as many words as all
+    documents; sources in order of name weigh 1, 2, 3, 1, 2, 3, and so on."""
+    docs = read_table(spark, tables_dir, "documents")
+    sources = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = sources.select("source", (1 + (F.col("position") - 1) % 3).alias("weight"))
+    return mix_sources(docs, weights).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken")
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document of ``docs``: their number, the one
+    that repeats most often, and digests of all runs and of the text without
+    what they repeat."""
+    # The most repeats first; then the earliest start, then the shortest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r.length / r.period).alias("times"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")
+    )))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = periodic_runs(docs).withColumn("best", best)
+    start, length, period = -F.col("best.start"), F.col("best.length"), -F.col("best.period")
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), start.alias("start"),
+        length.alias("length"), period.alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
