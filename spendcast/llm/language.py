@@ -223,7 +223,7 @@ def label_languages(
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             langs, scores, by_word = [], [], []
-            for texts in in_portions(batch.column(at).to_pylist()):
+            for texts in in_portions(x.as_py() for x in batch.column(at)):
                 counts, found, spoken = tagger.tag(texts)
                 total = np.stack([sums(found[:, j] * spoken, counts) for j in range(found.shape[1])], axis=1)
                 n = sums(spoken.astype(np.int64), counts)

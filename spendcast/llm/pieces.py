@@ -182,56 +182,66 @@ class PieceEncoder:
         """The text of piece ids; ids that stand for no text are left out."""
         return b"".join([self._text.get(i, b"") for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
+    def decode_all(self, ids: np.ndarray, lengths: Sequence[int | None]) -> list[str | None]:
+        """The text of each run of ids; None where there is no run."""
+        texts, at = [], 0
+        for n in lengths:
+            texts.append(None if n is None else self.decode(ids[at : at + n].tolist()))
+            at += n or 0
+        return texts
+
 
 def piece_encoder(model: str) -> PieceEncoder:
     """The encoder of a model file, kept by the worker process."""
     return resident(("pieces", model), lambda: PieceEncoder(model))
 
 
-def _with_column(df: DataFrame, source: str, new: T.StructField, compute) -> DataFrame:
-    kept = df.drop(new.name)
-    at = kept.columns.index(source)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [*batch.columns, compute(batch.column(at))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, new.name])
-
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, new]))
-
-
-def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", pieces_col: str = "pieces") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: str, text_col: str = "text", pieces_col: str = "pieces", decoded_col: str | None = None
+) -> DataFrame:
     """Add the piece ids of each whole text, as the ``sentencepiece`` library
     gives them without begin and end marks.
 
-    NULL and empty texts have no pieces (an empty list). A column already
-    named ``pieces_col`` is replaced; all others stay. ``model`` is a file that
+    NULL and empty texts have no pieces (an empty list). With ``decoded_col``,
+    the text that the pieces decode to is added in the same step. Columns
+    already named so are replaced; all others stay. ``model`` is a file that
     every executor can read.
     """
+    new = [T.StructField(pieces_col, T.ArrayType(T.IntegerType()))]
+    if decoded_col:
+        new.append(T.StructField(decoded_col, T.StringType()))
+    names = [f.name for f in new]
+    kept = docs.drop(*names)
+    source = kept.columns.index(text_col)
 
-    def compute(column: pa.Array) -> pa.Array:
-        parts, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for texts in in_portions(column.to_pylist()):
-            ids, lengths = piece_encoder(model).encode(texts)
-            parts.append(ids)
-            counts.append(lengths)
-        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_encoder(model)
+        for batch in batches:
+            at = 0
+            # Texts are read from the batch as they are needed, so that few are held twice.
+            for texts in in_portions(x.as_py() for x in batch.column(source)):
+                ids, lengths = codec.encode(texts)
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))]
+                if decoded_col:
+                    columns.append(pa.array(codec.decode_all(ids, lengths.tolist()), pa.string()))
+                part = batch.slice(at, len(texts))
+                at += len(texts)
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *names])
 
-    return _with_column(docs, text_col, T.StructField(pieces_col, T.ArrayType(T.IntegerType())), compute)
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *new]))
 
 
 def decode_pieces(docs: DataFrame, model: str, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """Add the text of each list of piece ids; NULL for NULL."""
+    kept = docs.drop(text_col)
+    at = kept.columns.index(pieces_col)
 
-    def compute(column: pa.Array) -> pa.Array:
-        decode = piece_encoder(model).decode
-        ids = column.flatten().to_numpy(zero_copy_only=False)
-        lengths = column.value_lengths().to_pylist()
-        texts, at = [], 0
-        for n in lengths:
-            texts.append(None if n is None else decode(ids[at : at + n].tolist()))
-            at += n or 0
-        return pa.array(texts, pa.string())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_encoder(model)
+        for batch in batches:
+            column = batch.column(at)
+            texts = codec.decode_all(column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
 
-    return _with_column(docs, pieces_col, T.StructField(text_col, T.StringType()), compute)
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(text_col, T.StringType())]))

@@ -18,7 +18,7 @@ from spendcast.llm.html import extract_text
 from spendcast.llm.language import fit_language_model, label_languages
 from spendcast.llm.licenses import scan_licenses
 from spendcast.llm.mixing import mix_sources
-from spendcast.llm.pieces import decode_pieces, encode_pieces
+from spendcast.llm.pieces import encode_pieces
 from spendcast.llm.runs import periodic_runs
 from spendcast.llm.shards import assign_shards
 from spendcast.llm.simhash import near_duplicate_groups
@@ -73,8 +73,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model, text_col="decoded")
-    return decoded.select(
+    return encode_pieces(docs, model, decoded_col="decoded").select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.words import in_portions
+from spendcast.llm.words import in_portions, release
 from spendcast.session import checkpoint_root
 
 MAX_BITS = 4
@@ -178,8 +178,9 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     """Columns (id, print): the SimHash of each whole text, as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
-            texts = (t for part in in_portions(batch.column(1).to_pylist()) for t in part)
+            texts = (t for part in in_portions(x.as_py() for x in batch.column(1)) for t in part)
             prints = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
 
@@ -212,7 +213,7 @@ def near_duplicate_groups(
     # A print becomes some 180 rows below, so even a small table is spread out.
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        folded.select("print").repartition(spread, "print").mapInArrow(_explode_keys, "key long, print long")
+        folded.select("print").repartition(spread, F.xxhash64("print")).mapInArrow(_explode_keys, "key long, print long")
         .repartition("key").sortWithinPartitions("key")
     )
     links = buckets.mapInArrow(_link_sorted(max_bits), "a long, b long")

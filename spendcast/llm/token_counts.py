@@ -28,7 +28,7 @@ def _counter(tokenizer: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: list[int] = []
-            for texts in in_portions(batch.column(1).to_pylist()):
+            for texts in in_portions(x.as_py() for x in batch.column(1)):
                 counts += encoder(tokenizer).encode(texts)[1].tolist()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
@@ -61,9 +61,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     # key without large groups. Only an id that repeats with its text is
     # encoded more than once.
     first = rows.groupBy("digest").agg(F.min(F.struct("id")).alias("first"))
+    known = table_exists(spark, cache)
     missing = first.join(stored_counts(spark, cache, version), "digest", "left_anti").select("digest", "first.id").checkpoint()
     if missing.limit(1).count():
-        some = broadcast_if_small(missing.alias("m"), 100_000)
+        # A first run encodes most texts, and moves them once. Later runs look for a few new ones.
+        some = broadcast_if_small(missing.alias("m"), 100_000) if known else missing.alias("m").hint("shuffle_hash")
         is_first = (F.col("t.digest") == F.col("m.digest")) & F.col("t.id").eqNullSafe(F.col("m.id"))
         encoded = (
             texts.alias("t").join(some, is_first, "left_semi").select("digest", "text")

@@ -8,6 +8,9 @@ holds ``limit`` words, which bounds its memory.
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +19,17 @@ import numpy as np
 _resident: dict[object, object] = {}
 
 
+def release() -> None:
+    """Free what this worker process keeps. A stage that keeps nothing itself calls
+    this first, as Spark hands it the workers of earlier stages."""
+    if _resident:
+        _resident.clear()
+        gc.collect()
+        if sys.platform == "linux":
+            # The C library keeps freed memory for itself unless told otherwise.
+            getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
+
+
 def resident(key: object, make: Callable[[], object]):
     """The object of ``key`` that this worker process keeps between tasks.
 
@@ -23,7 +37,7 @@ def resident(key: object, make: Callable[[], object]):
     the tables of earlier stages would add up.
     """
     if key not in _resident:
-        _resident.clear()
+        release()
         _resident[key] = make()
     return _resident[key]
 

@@ -43,4 +43,5 @@ def test_tables_with_odd_rows(spark):
     assert [r.pieces for r in got] == library().encode([t or "" for _, t, _ in rows])
     back = decode_pieces(encoded, model_file(), text_col="again").collect()
     assert all(r.again == (r.text or "").replace("▁", " ") for r in back)
+    assert encode_pieces(docs, model_file(), decoded_col="again").collect() == back
     assert encode_pieces(docs.limit(0), model_file()).count() == 0
