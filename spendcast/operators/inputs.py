@@ -18,7 +18,7 @@ from spendcast.functions.numeric import is_usable, lenient_number, usable_or_nul
 from spendcast.functions.time import utc_day
 from spendcast.operators.prepare import dedupe_lines
 from spendcast.operators.quantiles import exact_median
-from spendcast.spec import PURCHASES
+from spendcast.spec import PURCHASES, FeatureSpec
 
 _MICROS_PER_SECOND = 1_000_000
 _DAY_MICROS = 86_400 * _MICROS_PER_SECOND
@@ -205,3 +205,41 @@ def feature_null_rate_drift(
         "load_day", "column_name", "missing_share", "baseline_share",
         (F.abs(F.col("missing_share") - F.col("baseline_share")) > max_shift).alias("flagged"),
     )
+
+
+def feature_skew(train: DataFrame, score: DataFrame, spec: FeatureSpec = PURCHASES) -> DataFrame:
+    """Per model feature, how the scoring table differs from the training table.
+
+    Text features are compared as received, numeric ones by value. NULL and NaN
+    are missing, and missing is a value like any other for ``tvd``, half the sum
+    of the differences between the shares of each value. Both tables count by
+    distinct line. Shares of a table without lines are NULL.
+    """
+
+    def values(table: DataFrame, side: str) -> DataFrame:
+        lines = dedupe_lines(table.select(spec.key, *spec.features), spec.key)
+        # Adding zero turns -0.0 into 0.0, which is the same number in another spelling.
+        numbers = {c: (usable_or_null(lenient_number(c)) + F.lit(0.0)).cast("string") for c in spec.numeric}
+        pairs = [F.struct(F.lit(c).alias("column_name"), numbers.get(c, F.col(c)).alias("value")) for c in spec.features]
+        counts = lines.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        return counts.select("column_name", "value", *[(F.col("n") if s == side else F.lit(0)).alias(s) for s in ("train", "score")])
+
+    both = values(train, "train").unionByName(values(score, "score"))
+    both = both.groupBy("column_name", "value").agg(F.sum("train").alias("train"), F.sum("score").alias("score"))
+    # One row for each feature.
+    totals = both.groupBy("column_name").agg(F.sum("train").alias("trains"), F.sum("score").alias("scores"))
+    missing = F.col("value").isNull()
+    shares = both.join(F.broadcast(totals), "column_name").select(
+        "column_name", missing.alias("missing"),
+        F.try_divide("train", "trains").alias("t"), F.try_divide("score", "scores").alias("s"), "train",
+    )
+
+    def share(of: str, where: Column) -> Column:
+        # A sum over no values is 0 unless the table has no lines.
+        return F.sum(F.when(where, F.col(of)).otherwise(F.col(of) * 0))
+
+    return shares.groupBy("column_name").agg(
+        share("t", F.col("missing")).alias("train_missing_share"), share("s", F.col("missing")).alias("score_missing_share"),
+        share("s", ~F.col("missing") & (F.col("train") == 0)).alias("unseen_share"),
+        (F.sum(F.abs(F.col("t") - F.col("s"))) / 2).alias("tvd"),
+    )

@@ -113,6 +113,11 @@ def feature_null_rate_drift(spark: SparkSession, tables: str) -> DataFrame:
     return I.feature_null_rate_drift(_score(spark, tables))
 
 
+def feature_skew_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How every model feature of the scoring table differs from the training table."""
+    return I.feature_skew(_train(spark, tables), _score(spark, tables))
+
+
 def row_cap(spark: SparkSession, tables: str, n: int = 200_000) -> DataFrame:
     """At most n raw training rows (all rows when n <= 0)."""
     return P.row_cap(_train(spark, tables), n)
@@ -315,3 +320,23 @@ SELECT column_name, count(*) AS total_rows, count(*) FILTER (WHERE v IS NULL) AS
             AS malformed_rows,
        count(DISTINCT v) AS distinct_values
 FROM f GROUP BY column_name"""
+
+_FEATURE_TEXTS = ", ".join([
+    *[f"{c} AS {c}" for c in _CAT],
+    *[f"CAST(CASE WHEN isnan({lenient_sql(c)}) THEN NULL ELSE {lenient_sql(c)} + 0.0 END AS VARCHAR) AS {c}" for c in _NUM],
+])
+
+FEATURE_SKEW_REPORT_SQL = f"""
+WITH v AS (
+  SELECT 1 AS train, * FROM (SELECT {_FEATURE_TEXTS} FROM (SELECT DISTINCT ON (line_id) * FROM purchase_train))
+  UNION ALL
+  SELECT 0, * FROM (SELECT {_FEATURE_TEXTS} FROM (SELECT DISTINCT ON (line_id) * FROM purchase_score))),
+u AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(_CAT + _NUM)}))),
+n AS (SELECT sum(train) AS trains, count(*) - sum(train) AS scores FROM v),
+c AS (SELECT column_name, value, sum(train) AS train, sum(train) / any_value(trains) AS t,
+             (count(*) - sum(train)) / any_value(scores) AS s
+      FROM u CROSS JOIN n GROUP BY column_name, value)
+SELECT column_name, coalesce(sum(t) FILTER (WHERE value IS NULL), 0) AS train_missing_share,
+       coalesce(sum(s) FILTER (WHERE value IS NULL), 0) AS score_missing_share,
+       coalesce(sum(s) FILTER (WHERE value IS NOT NULL AND train = 0), 0) AS unseen_share, sum(abs(t - s)) / 2 AS tvd
+FROM c GROUP BY column_name"""

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.operators import accuracy as AC
 from spendcast.operators import predictions as PR
+from spendcast.plans.inputs import lenient_sql
 from spendcast.sources import read_table
 from spendcast.spec import DEFAULT_PRED_TABLE, DEFAULT_TEST_TABLE
 
@@ -69,6 +71,11 @@ def backfill_rows(spark: SparkSession, tables: str) -> DataFrame:
     return PR.run_rows(_log(spark, tables))
 
 
+def realized_accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy of every served model on the purchases that followed its predictions."""
+    return AC.realized_accuracy(_log(spark, tables), read_table(spark, tables, "purchase_train"))
+
+
 _USABLE = "prediction IS NOT NULL AND NOT isnan(prediction)"
 
 PREDICTION_STATS_SQL = """
@@ -148,3 +155,15 @@ SELECT strftime(scored_at, '%Y-%m-%dT%H:%M:%SZ') AS timestamp_utc, min(run_id) A
        count(*) AS row_count, avg(prediction) AS pred_mean, stddev_samp(prediction) AS pred_stddev,
        min(prediction) AS pred_min, max(prediction) AS pred_max, scored_at AS logged_at
 FROM scored_purchases GROUP BY scored_at, pred_table"""
+
+REALIZED_ACCURACY_REPORT_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT ON (line_id) line_id, User_ID, Product_ID, purchased_at, {lenient_sql("Purchase")} AS actual
+  FROM purchase_train WHERE isfinite({lenient_sql("Purchase")})),
+p AS (
+  SELECT s.pred_table, s.run_id, s.prediction - a.actual AS miss,
+         row_number() OVER (PARTITION BY a.line_id, s.pred_table ORDER BY s.scored_at DESC, s.line_id DESC) AS k
+  FROM a JOIN scored_purchases s USING (User_ID, Product_ID)
+  WHERE s.scored_at <= a.purchased_at AND isfinite(s.prediction))
+SELECT pred_table, run_id, count(*) AS purchases, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss ^ 2)) AS rmse
+FROM p WHERE k = 1 GROUP BY pred_table, run_id"""
