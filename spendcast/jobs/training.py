@@ -37,7 +37,7 @@ class RunStore:
         return f"{self.models_root.rstrip('/')}/{run_id}/model"
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -56,7 +56,7 @@ def _side_counts(raw: DataFrame, sided: DataFrame) -> tuple[int, int, int]:
     return c["t"], c["v"], raw.count() - c["t"] - c["v"]
 
 
-def _record_and_register(
+def record_and_register(
     spark: SparkSession,
     store: RunStore,
     *,
@@ -70,13 +70,13 @@ def _record_and_register(
     input_schema: str,
 ) -> None:
     record = R.run_record(
-        spark, run_id=run_id, experiment=experiment, start_time=started, end_time=_now(),
+        spark, run_id=run_id, experiment=experiment, start_time=started, end_time=now(),
         model_type=model_type, params=params, metrics=metrics,
         model_path=store.model_path(run_id), input_schema=input_schema,
     )
     R.log_run(spark, store.runs_path, record)
     runs = spark.read.parquet(store.runs_path)
-    R.register_model_version(spark, store.versions_path, runs, model_name, run_id, _now())
+    R.register_model_version(spark, store.versions_path, runs, model_name, run_id, now())
 
 
 def _result(spark: SparkSession, row: dict, metric_names: list[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def train_linear_job(
     spec: FeatureSpec = PURCHASES,
 ) -> DataFrame:
     """Hashed ridge on a keyed 80/20 split of line_id; returns the run's summary row."""
-    started = _now()
+    started = now()
     view = _labelled(raw, spec, table_name)
     sided = S.keyed_hash_split(view, key=spec.key, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -119,7 +119,7 @@ def train_linear_job(
     finally:
         sided.unpersist()
     metrics = {"rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"]}
-    _record_and_register(
+    record_and_register(
         spark, store, run_id=run_id, experiment=experiment, model_name=model_name, started=started,
         model_type="hashed_ridge",
         params={"hash_dim": hash_dim, "reg_param": reg_param, "elastic_net": elastic_net, "max_iter": max_iter},
@@ -162,7 +162,7 @@ def train_boosted_job(
     spec: FeatureSpec = PURCHASES,
 ) -> DataFrame:
     """Boosted trees on an exact seeded 80/20 split; returns the run's summary row."""
-    started = _now()
+    started = now()
     capped = P.row_cap(raw, sample_n)
     view = _labelled(capped, spec, table_name)
     sided = S.exact_split(view, 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -181,7 +181,7 @@ def train_boosted_job(
     finally:
         sided.unpersist()
     metrics = {"mse": m["mse"], "rmse": m["rmse"], "r2": m["r2"]}
-    _record_and_register(
+    record_and_register(
         spark, store, run_id=run_id, experiment=experiment, model_name=model_name, started=started,
         model_type="boosted_trees",
         params={"train_table": table_name, "sample_n": sample_n if sample_n and sample_n > 0 else "full",

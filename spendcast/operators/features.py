@@ -4,9 +4,10 @@ State is learned from training rows only and stored in pipeline stages, so
 scoring applies exactly the saved state and learns nothing.
 
 - ``FillMissing``: per column fill value by mean, exact median, approximate
-  median or most frequent value. NULL, NaN and infinities are missing for
-  numbers; only NULL is missing for text (the text 'null' is a category). The statistics
-  are Spark aggregates; only one value per column reaches the Spark driver.
+  median or most frequent value. NULL and NaN are missing for numbers, and with
+  ``finite`` infinities too, which no fit could use; only NULL is missing for
+  text (the text 'null' is a category). The statistics are Spark aggregates;
+  only one value per column reaches the Spark driver.
 - Hashing: Spark's ``FeatureHasher`` (MurmurHash3 of 'column=value', NULL
   adds nothing). The long (line, slot, value) reports read the entries of the
   vectors that the models see, so the two can never disagree.
@@ -28,7 +29,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.numeric import is_finite, lenient_number
+from spendcast.functions.numeric import is_finite, is_usable, lenient_number
 from spendcast.operators.inputs import most_common
 from spendcast.operators.quantiles import approx_median, exact_median
 
@@ -41,16 +42,18 @@ def _long(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     ])).alias("kv")).select("kv.column_name", "kv.v")
 
 
-def fill_state(df: DataFrame, cols: Sequence[str], strategy: str) -> DataFrame:
+def fill_state(df: DataFrame, cols: Sequence[str], strategy: str, finite: bool = False) -> DataFrame:
     """Per column: the fill value and how many values it was learned from.
 
+    With ``finite``, infinite values are left out like missing ones.
     mean / median / median_approx: (column_name, fill_value double, values_used)
     mode: (column_name, fill_value string, frequency)
     """
+    present = is_finite if finite else is_usable
     if strategy == "mean":
         aggs = []
         for c in cols:
-            u = F.when(is_finite(c), F.col(c))
+            u = F.when(present(c), F.col(c))
             aggs += [F.avg(u).alias(f"{c}__fill"), F.count(u).alias(f"{c}__used")]
         wide = df.agg(*aggs)
         return wide.select(F.explode(F.array(*[
@@ -59,7 +62,7 @@ def fill_state(df: DataFrame, cols: Sequence[str], strategy: str) -> DataFrame:
             for c in cols
         ])).alias("s")).select("s.*")
     if strategy in ("median", "median_approx"):
-        long = _long(df, cols, "double").where(is_finite("v"))
+        long = _long(df, cols, "double").where(present("v"))
         fn = exact_median if strategy == "median" else approx_median
         med = fn(long, "v", ["column_name"]).select(
             "column_name", F.col("median").cast("double").alias("fill_value"),
@@ -83,24 +86,26 @@ def fill_state(df: DataFrame, cols: Sequence[str], strategy: str) -> DataFrame:
 class _FillParams(HasInputCols, HasOutputCols):
     strategy = Param(Params._dummy(), "strategy", "mean, median, median_approx or mode",
                      typeConverter=TypeConverters.toString)
+    finite = Param(Params._dummy(), "finite", "treat infinite numbers as missing",
+                   typeConverter=TypeConverters.toBoolean)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(strategy="mean")
+        self._setDefault(strategy="mean", finite=False)
 
 
 class FillMissing(Estimator, _FillParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learns one fill value per column; see ``fill_state``."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, strategy="mean"):
+    def __init__(self, *, inputCols=None, outputCols=None, strategy="mean", finite=False):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "FillMissingModel":
         cols = self.getInputCols()
-        strategy = self.getOrDefault(self.strategy)
-        rows = {r["column_name"]: r["fill_value"] for r in fill_state(dataset, cols, strategy).collect()}
+        strategy, finite = self.getOrDefault(self.strategy), self.getOrDefault(self.finite)
+        rows = {r["column_name"]: r["fill_value"] for r in fill_state(dataset, cols, strategy, finite).collect()}
         empty = [c for c in cols if rows.get(c) is None]
         if empty and strategy != "mode":
             raise ValueError(f"no usable number to learn a fill value from in: {', '.join(empty)}")
@@ -109,6 +114,7 @@ class FillMissing(Estimator, _FillParams, DefaultParamsReadable, DefaultParamsWr
             outputCols=self.getOutputCols(),
             fillValuesJson=json.dumps([rows.get(c) for c in cols]),
             textual=strategy == "mode",
+            finite=finite,
         )
         return model
 
@@ -118,11 +124,13 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
                            typeConverter=TypeConverters.toString)
     textual = Param(Params._dummy(), "textual", "fill text columns (only NULL is missing)",
                     typeConverter=TypeConverters.toBoolean)
+    finite = Param(Params._dummy(), "finite", "fill infinite numbers too",
+                   typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, fillValuesJson="[]", textual=False):
+    def __init__(self, *, inputCols=None, outputCols=None, fillValuesJson="[]", textual=False, finite=False):
         super().__init__()
-        self._setDefault(fillValuesJson="[]", textual=False)
+        self._setDefault(fillValuesJson="[]", textual=False, finite=False)
         self._set(**self._input_kwargs)
 
     @property
@@ -133,7 +141,8 @@ class FillMissingModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable
         if self.getOrDefault(self.textual):
             return F.coalesce(F.col(c), F.lit(value).cast("string"))
         x = lenient_number(c) if text_input else F.col(c).cast("double")
-        return F.coalesce(F.when(is_finite(x), x), F.lit(value).cast("double"))
+        present = is_finite(x) if self.getOrDefault(self.finite) else is_usable(x)
+        return F.coalesce(F.when(present, x), F.lit(value).cast("double"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         types = dict(dataset.dtypes)

@@ -96,7 +96,7 @@ def fit_hashed_ridge(
 
 def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label) -> PipelineModel:
     cats, nums = list(spec.categorical), list(spec.numeric)
-    fill = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="mean").fit(train)
+    fill = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="mean", finite=True).fit(train)
     # categoricalCols: a numeric-typed category is hashed as 'column=value', never used as a weight.
     hasher = FeatureHasher(inputCols=cats, outputCol="_cat_hashed", numFeatures=hash_dim, categoricalCols=cats)
     assembler = VectorAssembler(
@@ -169,7 +169,7 @@ def _fit_boosted_trees(
     train, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
     seed, early_stopping_fraction, validation_tol, label,
 ) -> PipelineModel:
-    prep = boosted_preprocessing(train, spec)
+    prep = boosted_preprocessing(train, spec, finite=True)
     stop_col = "_early_stop"
     prepared = _spread(
         prep.transform(train)
@@ -192,11 +192,12 @@ def _fit_boosted_trees(
     return PipelineModel(stages=[*prep.stages, trees])
 
 
-def boosted_preprocessing(train: DataFrame, spec: FeatureSpec = PURCHASES) -> PipelineModel:
-    """Mode-filled one-hot categoricals, then median-filled numerics, as ``_features``."""
+def boosted_preprocessing(train: DataFrame, spec: FeatureSpec = PURCHASES, finite: bool = False) -> PipelineModel:
+    """Mode-filled one-hot categoricals, then median-filled numerics, as ``_features``.
+    With ``finite``, infinite numbers are filled as well."""
     cats, nums = list(spec.categorical), list(spec.numeric)
     mode = FillMissing(inputCols=cats, outputCols=_imp(cats), strategy="mode").fit(train)
-    median = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="median").fit(train)
+    median = FillMissing(inputCols=nums, outputCols=_imp(nums), strategy="median", finite=finite).fit(train)
     filled = median.transform(mode.transform(train))
     indexer = StringIndexer(
         inputCols=_imp(cats), outputCols=[f"{c}_idx" for c in cats],

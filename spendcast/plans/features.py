@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.jobs.aging import model_aging
 from spendcast.operators import features as FE
 from spendcast.operators import metrics as MT
 from spendcast.operators import models as M
@@ -86,6 +87,11 @@ def linear_regression_fit(spark: SparkSession, tables: str) -> DataFrame:
         rows.unpersist()
 
 
+def model_aging_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of the linear model by the month it was trained for and the month it met."""
+    return model_aging(read_table(spark, tables, "purchase_train"))
+
+
 def boosted_trees_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Boosted trees fitted on all labelled rows: one row per tree with its weight and shape."""
     model = M.fit_boosted_trees(_view(spark, tables))

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from spendcast.operators import features as FE
@@ -43,10 +44,21 @@ def test_infinities_are_filled_and_empty_columns_named(spark):
     inf = float("inf")
     df = spark.createDataFrame([(1.0, None), (inf, None), (-inf, float("nan")), (3.0, inf)], "x double, y double")
     for strategy in ("mean", "median"):
-        model = FE.FillMissing(inputCols=["x"], outputCols=["x_f"], strategy=strategy).fit(df)
+        model = FE.FillMissing(inputCols=["x"], outputCols=["x_f"], strategy=strategy, finite=True).fit(df)
         assert [r.x_f for r in model.transform(df).collect()] == [1.0, 2.0, 2.0, 3.0]
         with pytest.raises(ValueError, match="in: y$"):
-            FE.FillMissing(inputCols=["x", "y"], outputCols=["a", "b"], strategy=strategy).fit(df)
+            FE.FillMissing(inputCols=["x", "y"], outputCols=["a", "b"], strategy=strategy, finite=True).fit(df)
+
+
+def test_reports_count_infinities_as_values(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(1.0,), (inf,), (None,), (float("nan"),), (3.0,)], "x double")
+    mean, median = (FE.fill_state(df, ["x"], s).first() for s in ("mean", "median"))
+    assert (mean.fill_value, mean.values_used) == (inf, 3) and (median.fill_value, median.values_used) == (3.0, 3)
+    filled = FE.FillMissing(inputCols=["x"], outputCols=["x"], strategy="median").fit(df).transform(df)
+    assert [r.x for r in filled.collect()] == [1.0, inf, 3.0, 3.0, 3.0]
+    vectors = VectorAssembler(inputCols=["x"], outputCol="v").transform(filled.withColumn("line_id", F.lit(1)))
+    assert [r.value for r in FE.vector_long(vectors, "v").collect()] == [1.0, inf, 3.0, 3.0, 3.0]
 
 
 def test_hash_slot_of_known_term(spark):
