@@ -343,3 +343,13 @@ def test_serving_compaction_keeps_the_table(spark, odd, scratch_dir):
     a = sorted(repr(tuple(r)) for r in TB.serving_predictions(spark, changes, snapshot_path=snap).collect())
     b = sorted(repr(tuple(r)) for r in TB.serving_predictions(spark, changes).collect())
     assert a == b
+
+
+def test_each_merge_reads_its_own_part(spark, sf001):
+    log = read_table(spark, sf001, "scored_purchases")
+    staged = TB._staged(spark, log.withColumn("_series", F.col("pred_table")), ["_series"], "line_id")
+    series = log.first().pred_table
+    part = staged.where(F.col("_series") == series)
+    assert "PartitionFilters: [isnotnull(_series" in part._jdf.queryExecution().executedPlan().toString()
+    assert part.count() == log.where(F.col("pred_table") == series).count()
+    assert staged.drop("_series").exceptAll(log).count() == 0 and staged.count() == log.count()
