@@ -25,14 +25,17 @@ BITS, TABLES = 64, 4
 WIDTH = BITS // TABLES
 
 
-def fit_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+def fit_rotation(
+    sample: np.ndarray, rounds: int = 50, seed: int = 42, centring: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """(mean, projection to 64 columns) for unit vectors, by iterative quantisation.
 
     Fewer than 64 dimensions are lifted by random orthogonal directions, more
-    are reduced to the principal ones.
+    are reduced to the principal ones. ``centring`` is the share of the mean that
+    is taken off.
     """
     rng = np.random.default_rng(seed)
-    mean = sample.mean(axis=0)
+    mean = centring * sample.mean(axis=0)
     centred = sample - mean
     _, axes = np.linalg.eigh(centred.T @ centred)
     axes = axes[:, ::-1][:, :BITS]
@@ -61,6 +64,35 @@ def codes(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.n
     return np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0]
 
 
+def limit_recall(
+    sample: np.ndarray, mean: np.ndarray, projection: np.ndarray, min_cosine: float, max_code_bits: int, seed: int = 42
+) -> float:
+    """Share of pairs just at the limit whose codes meet. Each pair is a vector of
+    the sample and another one turned away from it in a random direction."""
+    side = np.random.default_rng(seed).standard_normal(sample.shape)
+    side = _unit(side - sample * (side * sample).sum(axis=1, keepdims=True))
+    turned = min_cosine * sample + np.sqrt(1 - min_cosine**2) * side
+    apart = codes(sample, mean, projection) ^ codes(turned, mean, projection)
+    parts = np.bitwise_count(np.ascontiguousarray(apart).view(np.uint16).reshape(-1, TABLES))
+    return float(np.mean((parts.min(axis=1) <= 2) & (parts.sum(axis=1) <= max_code_bits)))
+
+
+def fit_codes(
+    sample: np.ndarray, min_cosine: float, max_code_bits: int, least_recall: float = 0.97
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most centred rotation whose codes still find pairs at the limit.
+
+    Centred codes are balanced and so keep unlike vectors apart. But where most
+    vectors lie close together, little more than noise is left of them without
+    their mean, and pairs among them would be missed.
+    """
+    for centring in (1.0, 0.75, 0.5, 0.25, 0.0):
+        found = fit_rotation(sample, centring=centring)
+        if limit_recall(sample, *found, min_cosine, max_code_bits) >= least_recall:
+            break
+    return found
+
+
 def _code_rows(mean: np.ndarray, projection: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +114,11 @@ def _close_pairs(min_cosine: float):
     return run
 
 
-def _usable(vector: str, size: int):
-    """Finite, not all zero, without gaps, and of the common length."""
+def _usable(vector: str):
+    """Finite, not all zero and without gaps."""
     # A comparison with NULL is NULL, and NaN sorts above every number.
     fine = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.coalesce((F.size(vector) == size) & fine & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def near_duplicate_vectors(
@@ -102,9 +134,9 @@ def near_duplicate_vectors(
     The rotation is fitted on at most ``sample_rows`` vectors (and a tenth
     more); every vector is coded, searched and compared. Equal vectors are
     folded first and counted by weight. ``component`` is the smallest id
-    reachable over links. Vectors that are NULL, all zero, hold a NULL or
-    non-finite component, or have another length than most of the sample link
-    with nothing. Rows with a NULL id are counted as partners but name no
+    reachable over links. Vectors that are NULL, all zero, or hold a NULL or
+    non-finite component link with nothing, and those of another length than
+    most link with equal ones only. Rows with a NULL id are counted as partners but name no
     component. An empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -114,18 +146,20 @@ def near_duplicate_vectors(
     common = lengths.orderBy(F.desc("count"), "n").first()
     if common is None:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    usable = rows.where(_usable("vector", common["n"]))
+    usable = rows.where(_usable("vector"))
     folded = (
         usable.groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("weight"))
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
-    sample = hash_sample(folded.select("vector"), "vector", sample_rows).toArrow()["vector"].combine_chunks()
-    if not len(sample):
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    mean, projection = fit_rotation(_unit(_matrix(sample)))
+    searched = folded.where(F.size("vector") == common["n"])
+    sample = hash_sample(searched.select("vector"), "vector", sample_rows).toArrow()["vector"].combine_chunks()
+    if len(sample):
+        mean, projection = fit_codes(_unit(_matrix(sample)), min_cosine, max_code_bits)
+    else:
+        mean, projection = np.zeros(common["n"]), np.zeros((common["n"], BITS))
 
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    coded = folded.select("node", "vector").mapInArrow(_code_rows(mean, projection), "node long, code long")
+    coded = searched.select("node", "vector").mapInArrow(_code_rows(mean, projection), "node long, code long")
     part = F.expr(f"shiftrightunsigned(code, table * {WIDTH}) & {(1 << WIDTH) - 1}")
     flips = F.array(*[F.lit(0)], *[F.lit(1 << b) for b in range(WIDTH)])
     entries = (

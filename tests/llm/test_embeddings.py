@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from spendcast.llm.embeddings import near_duplicate_vectors
 from tests.llm.test_simhash import slow_components
@@ -43,15 +44,33 @@ def test_harder_angles_and_odd_vectors(spark):
     same = rows[0][1]
     rows += [(len(rows) + i, v) for i, v in enumerate([
         None, [], [0.0] * 64, [None] + same[1:], [float("nan")] + same[1:], [float("inf")] + same[1:],
-        same, same, [x * 1e-20 for x in same], [1.0, 2.0],
+        same, same, [x * 1e-20 for x in same], [1.0, 2.0], [1.0, 2.0],
     ])]
     frame = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, code int")
     links, counts, _ = brute([r for r in rows if r[1] is None or len(r[1]) == 64])
     got = {r.id: r for r in near_duplicate_vectors(frame).collect()}
     assert len(got) == len(rows)
     assert sum(r.n_links for r in got.values()) >= 0.9 * 2 * len(links)
-    assert all(r.n_links <= counts.get(i, 0) for i, r in got.items())
+    assert all(r.n_links <= counts.get(i, 0) for i, r in got.items() if i < 189)
+    assert [(got[i].n_links, got[i].component) for i in (189, 190)] == [(1, 189)] * 2
     for i in range(180, 186):
         assert (got[i].n_links, got[i].component) == (0, i)
     assert got[186].component == got[187].component == got[188].component == got[0].component
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8, 0.95])
+def test_links_inside_a_loose_cluster_are_kept(spark, share):
+    """Vectors at a cosine near 0.955 to each other, beside others far apart."""
+    rng = np.random.default_rng(6)
+    n = 1500
+    centre = rng.standard_normal(64)
+    centre /= np.linalg.norm(centre)
+    noise = rng.standard_normal((n, 64))
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    vectors = np.where(np.arange(n)[:, None] < share * n, centre + (1 / 0.955 - 1) ** 0.5 * noise, noise)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    _, counts, _ = brute(rows)
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links <= counts[r.id] for r in got)
+    assert sum(r.n_links for r in got) >= 0.95 * sum(counts.values()) > 0
