@@ -38,7 +38,11 @@ IMPLIED = {
 ENDS_PARAGRAPH = BLOCKS - CELLS - SECTIONS - {"html", "body", "tr", "option", "caption", "legend"}
 PARAGRAPH_SCOPE = {"table", "button", "td", "th", "caption"}
 WIDEST_PADDING = 60
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+SPANNED_COLUMNS = 100  # beyond these, cells are not moved aside for one above them
+_DECLARED = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_BRACE = re.compile(r"[{};]")
+_SIMPLE = re.compile(r"[\w-]*[.#]?[\w-]+")
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -92,16 +96,52 @@ class _Lines:
 
 
 class _Element:
-    __slots__ = ("tag", "shown", "as_is", "out", "rows", "span", "number", "indent")
+    """``placed``: takes part in the layout; ``seen``: and its own text is not invisible."""
 
-    def __init__(self, tag: str, shown: bool, as_is: bool, out: _Lines):
-        self.tag, self.shown, self.as_is, self.out = tag, shown, as_is, out
-        self.rows: list[list[tuple[str, int]]] = []
-        self.span, self.number, self.indent = 1, 0, out.indent
+    __slots__ = ("tag", "placed", "seen", "as_is", "out", "rows", "span", "down", "number", "indent")
 
+    def __init__(self, tag: str, placed: bool, seen: bool, as_is: bool, out: _Lines):
+        self.tag, self.placed, self.seen, self.as_is, self.out = tag, placed, seen, as_is, out
+        self.rows: list[list[tuple[str, int, int]]] = []
+        self.span, self.down, self.number, self.indent = 1, 1, 0, out.indent
 
-def _aligned(rows: list[list[tuple[str, int]]]) -> Iterator[str]:
+    @property
+    def shown(self) -> bool:
+        return self.placed and self.seen
+
+
+def _declared(style: str) -> dict[str, str]:
+    return {name.lower(): value.lower() for name, value in _DECLARED.findall(style)}
+
+
+def _number(text: str | None, default: int, most: int) -> int:
+    return min(int(text[:9]), most) if text and text.isascii() and text.isdigit() else default
+
+
+def _in_columns(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int]]]:
+    """(text, columns) of the cells of each row, with empty ones below a cell that
+    reaches over several rows."""
+    taken: dict[int, int] = {}  # rows that a column is still taken for
+    found = []
+    for row in rows:
+        above = taken
+        taken = {column: n - 1 for column, n in above.items() if n > 1}
+        cells, at = [], 0
+        for text, span, down in row:
+            while at in above:
+                cells.append(("", 1))
+                at += 1
+            cells.append((text, span))
+            if down > 1 and at + span <= SPANNED_COLUMNS:
+                taken.update(dict.fromkeys(range(at, at + span), down - 1))
+            at += span
+        found.append(cells)
+    return found
+
+
+def _aligned(spanned: list[list[tuple[str, int, int]]]) -> Iterator[str]:
     """Lines of a table; a column is as wide as its widest cell, up to a limit."""
+    rows = _in_columns(spanned)
     widths: dict[int, int] = {}
     for row in rows:
         at = 0
@@ -124,8 +164,41 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.out = _Lines()
-        self.open = [_Element("", True, False, self.out)]
+        self.open = [_Element("", True, True, False, self.out)]
         self.count: dict[str, int] = {}  # of open elements by tag
+        self.rules: dict[str, dict[str, str]] = {}  # of style sheets, by selector
+
+    def _style(self, tag: str, given: dict[str, str | None]) -> dict[str, str]:
+        """What style sheets and the element's own style say about its display."""
+        found: dict[str, str] = {}
+        if self.rules:
+            names = ["." + c for c in (given.get("class") or "").split()] + ["#" + (given.get("id") or "")]
+            for selector in [tag, *names, *[tag + n for n in names]]:
+                found |= self.rules.get(selector, {})
+        return found | _declared(given.get("style") or "")
+
+    def _add_rules(self, sheet: str) -> None:
+        sheet = _COMMENT.sub("", sheet)
+        depth = start = body = 0
+        for brace in _BRACE.finditer(sheet):
+            if brace[0] == "{":
+                if not depth:
+                    body = brace.end()
+                depth += 1
+                continue
+            if brace[0] == "}" and depth:
+                depth -= 1
+                if not depth:
+                    self._add_rule(sheet[start : body - 1], sheet[body : brace.start()])
+            if not depth:
+                start = brace.end()
+
+    def _add_rule(self, selectors: str, style: str) -> None:
+        # What holds on some screens only ("@media ...") hides nothing here.
+        if "@" not in selectors and (declared := _declared(style)):
+            for selector in map(str.strip, selectors.split(",")):
+                if _SIMPLE.fullmatch(selector):
+                    self.rules[selector] = self.rules.get(selector, {}) | declared
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -133,27 +206,30 @@ class _Page(HTMLParser):
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
         above, given = self.open[-1], dict(attrs)
-        shown = above.shown and tag not in HIDDEN and "hidden" not in given and not _UNSEEN.search(given.get("style") or "")
+        style = self._style(tag, given)
+        placed = above.placed and tag not in HIDDEN and style.get("display", "none" if "hidden" in given else "") != "none"
         if tag == "dialog" and "open" not in given:
-            shown = False
+            placed = False
         if above.tag == "details" and above.number == 0 and tag != "summary":
-            shown = False
+            placed = False
+        # What lies in an invisible element can be made visible again.
+        seen = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), above.seen)
+        shown = placed and seen
         if shown and tag == "br":
             above.out.end_line() if above.out.now else above.out.lines.append("")
         if shown and tag in BLOCKS:
             above.out.end_line(tag in SPACED and not (tag in ("ul", "ol") and "li" in self.count))
         if tag in VOID:
             return
-        element = _Element(tag, shown, above.as_is or tag in ("pre", "textarea"), above.out)
+        element = _Element(tag, placed, seen, above.as_is or tag in ("pre", "textarea"), above.out)
         if tag == "details":
             element.number = int("open" in given)
         if tag in CELLS:
             element.out = _Lines()
-            span = given.get("colspan") or ""
-            element.span = min(int(span), 1000) if span.isascii() and span.isdigit() and int(span[:9]) else 1
+            element.span = _number(given.get("colspan"), 1, 1000) or 1
+            element.down = _number(given.get("rowspan"), 1, 65534) or 65534  # 0: all rows below
         elif tag == "ol":
-            start = given.get("start") or ""
-            element.number = int(start[:9]) - 1 if start.isascii() and start.isdigit() else 0
+            element.number = _number(given.get("start"), 1, 10**9) - 1
         elif tag == "li" and shown:
             inside = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), None)
             mark = "- "
@@ -188,13 +264,13 @@ class _Page(HTMLParser):
         element = self.open.pop()
         self.count[element.tag] -= 1
         tag, above = element.tag, self.open[-1]
-        if not element.shown:
+        if not element.placed:
             return
         if tag in CELLS:
             table = next((e for e in reversed(self.open) if e.tag in ("table", "tr")), None)
             if table is not None:
                 table.rows = table.rows or [[]]
-                table.rows[-1].append((element.out.text(), element.span))
+                table.rows[-1].append((element.out.text(), element.span, element.down))
             else:
                 above.out.add(element.out.text(), True)
                 above.out.end_line()
@@ -212,7 +288,7 @@ class _Page(HTMLParser):
             above.out.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.count.get("li")))
 
     @staticmethod
-    def _table(out: _Lines, rows: list[list[tuple[str, int]]]) -> None:
+    def _table(out: _Lines, rows: list[list[tuple[str, int, int]]]) -> None:
         out.end_line()
         for line in _aligned(rows):
             out.add(line, True)
@@ -223,6 +299,8 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
+        if element.tag == "style":
+            self._add_rules(data)
         if element.shown and not (element.tag == "details" and element.number == 0):
             element.out.add(data, element.as_is)
 

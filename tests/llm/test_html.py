@@ -18,6 +18,14 @@ from spendcast.llm.html import extract_text, visible_text
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
     ("<details><summary>s</summary>no<p>no</p></details><details open>yes</details>", "s\nyes"),
     ("</p></div>a</b><td>b", "a\nb"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td rowspan=0>b<td>c<tr><td>d<td>e</table>", "a  b  c\nd     e"),
+    ("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</p>", "yes"),
+    ("<p style='display:none'>no <b style='visibility:visible;display:block'>no</b></p>yes", "yes"),
+    ("<table><tr><td style='visibility:hidden'>no<td>b<tr><td>c<td>d</table>", "   b\nc  d"),
+    ("<style>.x, p.y {color:red; display:none} #z{visibility:hidden}</style><p class='a x'>no<p class=y>no</p><i class=y>yes</i><b id=z>no", "yes"),
+    ("<style>@media print {.x{display:none}} /* .x{display:none} */ .y{display:none}.y{display:block}</style>"
+     "<i class=x>a</i> <i class=y>b</i> <i class=x style='display:none'>no</i>", "a b"),
     ("<div " * 3 + "<<>> &#0; &bogus; a<", None),
 ])
 def test_layout(html, text):
