@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -83,7 +84,7 @@ class TextEncoder:
         for i, e in zip(others, self._library.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
             runs[i] = e.ids
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-        flat = np.fromiter((i for run in runs for i in run), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(runs), np.uint32, int(lengths.sum()))
         return flat, lengths
 
     def _cut(self, text: str) -> list[str]:

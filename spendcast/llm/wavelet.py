@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from spendcast.sources.sinks import write_new
 SHARD_TOKENS = 1_000_000
 BLOCK = 512  # bits between stored counts
 SCHEMA = (
-    "shard string, first_doc long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+    "shard string, first_doc long, number long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "planes array<binary>, ones array<binary>"
 )
 
@@ -131,10 +132,11 @@ class WaveletMatrix:
         return ids
 
 
-def _shard_row(docs: list[int], counts: list[int], ids: np.ndarray) -> dict:
+def _shard_row(number: int, docs: list[int], counts: list[int], ids: np.ndarray) -> dict:
     matrix = WaveletMatrix.build(ids)
     return {
-        "shard": f"{docs[0]}-{docs[-1]}", "first_doc": docs[0], "n_tokens": len(ids), "doc_ids": docs, "doc_tokens": counts,
+        "shard": f"{docs[0]}-{number}", "first_doc": docs[0], "number": number,
+        "n_tokens": len(ids), "doc_ids": docs, "doc_tokens": counts,
         "planes": [p.tobytes() for p in matrix.planes], "ones": [c.astype("<i8").tobytes() for c in matrix.ones],
     }
 
@@ -151,9 +153,10 @@ def _encode_shards(tokenizer: str, end_id: int | None, shard_tokens: int, schema
         docs: list[int] = []
         counts: list[int] = []
         parts: list[np.ndarray] = []
+        numbers = count()  # within the task; rows of equal id are all in one task
 
         def shard() -> pa.RecordBatch:
-            row = pa.RecordBatch.from_pylist([_shard_row(docs, counts, np.concatenate(parts))], schema)
+            row = pa.RecordBatch.from_pylist([_shard_row(next(numbers), docs, counts, np.concatenate(parts))], schema)
             for kept in (docs, counts, parts):
                 kept.clear()
             return row
@@ -219,7 +222,7 @@ def read_documents(table: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it; the checksum is over
     the ids as little-endian 32-bit integers.
     """
-    shards = prefix_sums(table.select("shard", "first_doc", "n_tokens"), ["first_doc", "shard"], {"upto": "n_tokens"})
+    shards = prefix_sums(table.select("shard", "first_doc", "number", "n_tokens"), ["first_doc", "number"], {"upto": "n_tokens"})
     starts = shards.select("shard", (F.col("upto") - F.col("n_tokens")).alias("before"))
     found = table.mapInArrow(_document_rows, "shard string, id long, inside long, n_tokens long, ids_crc32 long")
     return found.join(starts, "shard").select("id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")

@@ -2,8 +2,8 @@
 
 Natural text repeats its words, so anything that depends on a word alone (its
 token ids, its label scores) is computed for new words only and then looked
-up. A table lives as long as the worker process and starts afresh when it
-holds ``limit`` words, which bounds its memory.
+up. A table lives as long as the worker process. When it holds ``limit`` words
+it keeps only those met again since, which bounds its memory.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 import ctypes
 import gc
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import compress, count, islice
 
 import numpy as np
 
@@ -51,24 +53,40 @@ class WordTable:
         limit: int = 800_000,
     ):
         self._compute, self._limit = compute, limit
-        self._index: dict[str, int] = {}
+        self._start([])
+
+    def _start(self, words: Sequence[str]) -> None:
+        # A word not seen before gets the next number as it is looked up.
+        self._index: defaultdict[str, int] = defaultdict(count().__next__)
+        for word in words:
+            self._index[word]
+        self._known = 0
+        self._repeated = np.zeros(0, bool)
 
     def rows(self, words: Sequence[str]) -> np.ndarray:
         """Index of each word; valid until the next call of ``rows``."""
-        found = list(map(self._index.get, words))
-        if None in found:
-            new = list({w for w, i in zip(words, found) if i is None})
-            if self._index and len(self._index) + len(new) > self._limit:
-                self._index.clear()
-                return self.rows(words)
-            n = len(self._index)
-            self._append(*self._compute(new))
-            self._index.update(zip(new, range(n, n + len(new))))
-            found = [self._index[w] if i is None else i for w, i in zip(words, found)]
-        return np.array(found, np.int64)
+        found = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        if self._known and len(self._index) > self._limit:
+            self._keep_repeated()
+            return self.rows(words)
+        self._repeated[found[found < self._known]] = True
+        new = list(islice(reversed(self._index), len(self._index) - self._known))
+        if new:
+            self._append(*self._compute(new[::-1]))
+        return found
+
+    def _keep_repeated(self) -> None:
+        """Drop the words that no later call has asked for again."""
+        kept = np.flatnonzero(self._repeated)
+        flat, lengths = self.gather(kept), self.lengths[kept]
+        self._start(list(compress(self._index, self._repeated.tolist())))
+        if len(kept):
+            self._append(flat, lengths)
 
     def _append(self, flat: np.ndarray, lengths: np.ndarray) -> None:
-        n = len(self._index)
+        n = self._known
+        self._known += len(lengths)
+        self._repeated = np.concatenate([self._repeated, np.zeros(len(lengths), bool)])
         if not n:
             self._flat, self._used = np.empty(max(len(flat), 1 << 16), flat.dtype), 0
             self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)

@@ -7,6 +7,7 @@ import pytest
 from spendcast.llm.token_counts import count_tokens, stored_counts
 from spendcast.llm.tokenizer import encoder, tokenizer_version
 from spendcast.llm.wavelet import WaveletMatrix, read_documents, read_matrix, write_tokens
+from spendcast.llm.words import WordTable
 
 BLANKS = [
     "", " ", "  ", "  a  b   c\n\n d  ", " a", "a \n b\n c  ", "a\n\n  b", "tab\t \tq", "nb    x", "a b \n", "it's we'll  don't", "a\0b c",
@@ -81,3 +82,27 @@ def test_shards_give_back_every_document(spark, scratch_dir):
     assert sum(read_matrix(r).count(2) for r in table.collect()) == len(texts)
     write_tokens(docs.limit(0), tokenizer_file(), scratch_dir + "-none")
     assert read_documents(spark.read.schema(table.schema).parquet(scratch_dir + "-none")).count() == 0
+
+
+def test_long_rows_that_share_an_id_come_back_once_each(spark, scratch_dir):
+    texts = ["a b c " * 40, "d e " * 50, "f " * 70]
+    docs = spark.createDataFrame([(5, t) for t in texts] + [(6, "next")], "doc_id long, text string")
+    write_tokens(docs.coalesce(1), tokenizer_file(), scratch_dir, shard_tokens=50)
+    got = sorted(tuple(r) for r in read_documents(spark.read.parquet(scratch_dir)).select("start", "n_tokens", "id").collect())
+    assert [i for *_, i in got] == [5, 5, 5, 6]
+    assert sorted(n for _, n, _ in got) == sorted(map(len, library_ids([*texts, "next"])))
+    assert all(start + n == after for (start, n, _), (after, *_) in zip(got, got[1:])) and got[0][0] == 0
+
+
+def test_a_full_word_table_keeps_the_words_met_again():
+    asked = []
+
+    def letters(words):
+        asked.extend(words)
+        return np.array([ord(c) for w in words for c in w]), np.array([len(w) for w in words])
+
+    table = WordTable(letters, limit=4)
+    for words in (["the", "", "cat"], ["the", "sat", "the"], ["the", "on", "mat"], ["a", "b", "c", "d", "e", "the"], []):
+        runs = table.gather(table.rows(words)) if words else []
+        assert "".join(map(chr, runs)) == "".join(words)
+    assert asked == ["the", "", "cat", "sat", "on", "mat", "a", "b", "c", "d", "e", "the"]
