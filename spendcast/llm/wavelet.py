@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.tokenizer import encoder
-from spendcast.llm.words import in_portions
+from spendcast.llm.words import in_portions, release
 from spendcast.operators.ordering import prefix_sums
 from spendcast.sources.sinks import write_new
 
@@ -201,6 +201,7 @@ def write_tokens(
 
 
 def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         for row in batch.to_pylist():
             ids, at, sums = read_matrix(row).decode().astype("<u4"), 0, []

@@ -50,7 +50,7 @@ class WordTable:
     def __init__(
         self,
         compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        limit: int = 800_000,
+        limit: int = 600_000,
     ):
         self._compute, self._limit = compute, limit
         self._start([])
