@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,38 @@ def test_exact_split_counts(spark, sf001):
     assert full.where("side = 'valid'").count() == S.valid_count(n)
 
 
+def test_exact_split_divides_copies_of_one_row(spark):
+    for copies, others in ((1000, 0), (700, 30), (7, 2), (0, 0)):
+        df = spark.range(others).union(spark.range(copies).select(F.lit(-1).cast("long"))).withColumn("text", F.lit(None).cast("string"))
+        out = S.exact_split(df)
+        assert out.where("side = 'valid'").count() == S.valid_count(copies + others)
+        assert out.where("id = -1").count() == copies and out.where("id >= 0").distinct().count() == others
+    tied = S._split_copies(spark.range(25).select(F.lit(1).alias("x")), 11, step=4)
+    assert {r["side"]: r["count"] for r in tied.groupBy("side").count().collect()} == {"valid": 11, "train": 14}
+
+
+def test_exact_split_neither_shuffles_nor_stores_its_rows(spark):
+    df = spark.range(5000).withColumn("v", F.col("id") * 2)
+    plan = S.exact_split(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("near", [(0.498, 0.502), (0.9, 0.95), (0.1, 0.2)])
+def test_exact_median_by_group_equals_a_sort(spark, near):
+    rng = np.random.default_rng(3)
+    values = {
+        "hot": rng.lognormal(0, 3, 6001), "even": rng.normal(size=500), "ties": rng.integers(0, 3, 400).astype(float),
+        "one": np.array([7.0]), "two": np.array([1.0, np.inf]), "mostly one": np.array([5.0] * 90 + [1.0] * 20),
+    }
+    rows = [(g, float(x)) for g, xs in values.items() for x in xs] + [("hot", None), ("none", None), ("none", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    got = {r["g"]: (r["values_used"], r["median"]) for r in exact_median(df, "x", ["g"], near=near).collect()}
+    assert got == {g: (len(xs), float(np.median(xs))) for g, xs in values.items()}
+    whole = exact_median(df.where("g = 'hot'"), "x", near=near).collect()
+    assert [tuple(r) for r in whole] == [(6001, float(np.median(values["hot"])))]
+    assert exact_median(df.where("g = 'none'"), "x", near=near).count() == 0
+
+
 def test_random_split_share_and_keyed_split_stability(spark, sf001):
     rs = P.random_split(spark, sf001)
     n = rs.count()
