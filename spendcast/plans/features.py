@@ -11,7 +11,12 @@ from spendcast.operators import features as FE
 from spendcast.operators import metrics as MT
 from spendcast.operators import models as M
 from spendcast.operators import prepare as P
+from spendcast.operators.explain import explain_predictions
+from spendcast.operators.past_spend import PAST_SPEND_SCHEMA, past_spend
+from spendcast.plans.inputs import lenient_sql
+from spendcast.session import new_scratch_dir
 from spendcast.sources import read_table
+from spendcast.sources.sinks import write_new
 from spendcast.spec import PURCHASES
 
 
@@ -118,6 +123,19 @@ def regression_metrics_by_segment(spark: SparkSession, tables: str) -> DataFrame
     return MT.regression_metrics(pairs, groups=["City_Category"])
 
 
+def explain_predictions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted spend of every scoring line, explained feature by feature."""
+    return explain_predictions(read_table(spark, tables, "purchase_train"), read_table(spark, tables, "purchase_score"))
+
+
+def history_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Store what was known of each line's shopper and product before the purchase."""
+    found = past_spend(read_table(spark, tables, "purchase_train"), read_table(spark, tables, "purchase_score"))
+    path = new_scratch_dir(spark, "history-features")
+    write_new(found, path)
+    return spark.read.schema(PAST_SPEND_SCHEMA).parquet(path)
+
+
 def _view_sql() -> str:
     from spendcast.plans.inputs import FEATURE_LABEL_VIEW_SQL
 
@@ -176,3 +194,20 @@ SELECT City_Category, count(*) AS n, avg((label - p) ^ 2) AS mse, sqrt(avg((labe
        avg(abs(label - p)) AS mae,
        CASE WHEN var_pop(label) <> 0 THEN 1 - sum((label - p) ^ 2) / (var_pop(label) * count(*)) END AS r2
 FROM pairs GROUP BY City_Category"""
+
+
+def _known_spend_sql(column: str) -> str:
+    return f"""SELECT a.source, a.line_id, count(*) AS n, avg(k.paid) AS m
+      FROM a JOIN t k ON a.{column} = k.{column} AND k.loaded_at < a.purchased_at
+      WHERE isfinite(k.paid) AND NOT (a.source = 'train' AND a.line_id = k.line_id) GROUP BY ALL"""
+
+
+HISTORY_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (line_id) *, {lenient_sql("Purchase")} AS paid FROM purchase_train),
+a AS (SELECT 'train' AS source, line_id, User_ID, Product_ID, purchased_at FROM t
+      UNION ALL (SELECT DISTINCT ON (line_id) 'score', line_id, User_ID, Product_ID, purchased_at FROM purchase_score)),
+s AS ({_known_spend_sql("User_ID")}),
+p AS ({_known_spend_sql("Product_ID")})
+SELECT source, line_id, coalesce(s.n, 0) AS shopper_lines, s.m AS shopper_mean,
+       coalesce(p.n, 0) AS product_lines, p.m AS product_mean
+FROM a LEFT JOIN s USING (source, line_id) LEFT JOIN p USING (source, line_id)"""

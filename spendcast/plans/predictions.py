@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.jobs import profiles as PF
 from spendcast.operators import accuracy as AC
 from spendcast.operators import predictions as PR
+from spendcast.operators.attribution import drift_attribution
 from spendcast.plans.inputs import lenient_sql
+from spendcast.session import new_scratch_dir
 from spendcast.sources import read_table
-from spendcast.spec import DEFAULT_PRED_TABLE, DEFAULT_TEST_TABLE
+from spendcast.spec import DEFAULT_PRED_TABLE, DEFAULT_TEST_TABLE, PURCHASES
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,6 +79,18 @@ def realized_accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
     return AC.realized_accuracy(_log(spark, tables), read_table(spark, tables, "purchase_train"))
 
 
+def prediction_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Summarize every scoring run, then compare weeks from the summaries."""
+    path = new_scratch_dir(spark, "profiles")
+    PF.profile_new_runs(spark, _log(spark, tables), path)
+    return PF.weekly_profile(spark, path)
+
+
+def drift_attribution_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What moved each series' mean prediction since its first run."""
+    return drift_attribution(_log(spark, tables))
+
+
 _USABLE = "prediction IS NOT NULL AND NOT isnan(prediction)"
 
 PREDICTION_STATS_SQL = """
@@ -167,3 +182,25 @@ p AS (
   WHERE s.scored_at <= a.purchased_at AND isfinite(s.prediction))
 SELECT pred_table, run_id, count(*) AS purchases, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss ^ 2)) AS rmse
 FROM p WHERE k = 1 GROUP BY pred_table, run_id"""
+
+_FEATURE_VALUES = " UNION ALL ".join(
+    [f"SELECT *, '{c}' AS column_name, {c} AS text_value, CAST(NULL AS DOUBLE) AS number_value FROM v" for c in PURCHASES.categorical]
+    + [f"SELECT *, '{c}', NULL, CASE WHEN NOT isnan({c}) THEN {c} END FROM v" for c in PURCHASES.numeric]
+)
+
+DRIFT_ATTRIBUTION_REPORT_SQL = f"""
+WITH u AS (SELECT * FROM scored_purchases WHERE isfinite(prediction)),
+e AS (SELECT pred_table, min(scored_at) AS a, max(scored_at) AS b FROM u GROUP BY pred_table),
+v AS (SELECT u.*, scored_at = a AS old, scored_at = b AS new FROM u JOIN e USING (pred_table)),
+m AS (SELECT pred_table, count(*) FILTER (WHERE old) AS n0, count(*) FILTER (WHERE new) AS n1,
+             (avg(prediction) FILTER (WHERE old) + avg(prediction) FILTER (WHERE new)) / 2 AS m FROM v GROUP BY pred_table),
+l AS ({_FEATURE_VALUES}),
+g AS (SELECT pred_table, column_name, text_value, number_value,
+             count(*) FILTER (WHERE old) AS c0, count(*) FILTER (WHERE new) AS c1,
+             avg(prediction) FILTER (WHERE old) AS p0, avg(prediction) FILTER (WHERE new) AS p1
+      FROM l WHERE old OR new GROUP BY ALL),
+s AS (SELECT g.*, c0 / n0 AS s0, c1 / n1 AS s1, coalesce(p0, p1) AS m0, coalesce(p1, p0) AS m1, m
+      FROM g JOIN m USING (pred_table))
+SELECT pred_table, column_name, text_value, number_value, s0 AS first_share, s1 AS latest_share,
+       (s1 - s0) * ((m0 + m1) / 2 - m) AS mix_effect, (m1 - m0) * (s0 + s1) / 2 AS level_effect
+FROM s"""
