@@ -47,7 +47,7 @@ def train_until(
         # A number that no line has yet would be the same for all, and so have no weight.
         filled = lines.agg(*[F.count_if(is_finite(c)).alias(c) for c in spec.numeric]).first()
         seen = replace(spec, numeric=tuple(c for c in spec.numeric if filled[c]))
-        model = M.fit_hashed_ridge(lines, seen)
+        model = M.fit_hashed_ridge(lines, seen, stored=True)
         errors = MT.regression_metrics(M.predict(model, lines)).first()
     finally:
         lines.unpersist()

@@ -110,7 +110,7 @@ def train_linear_job(
     try:
         train = sided.where(F.col("side") == S.TRAIN)
         valid = sided.where(F.col("side") == S.VALID)
-        model = M.fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter)
+        model = M.fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, stored=True)
         run_id = R.new_run_id()
         M.save_model(model, store.model_path(run_id))
         saved = M.load_model(store.model_path(run_id))
@@ -169,7 +169,7 @@ def train_boosted_job(
     try:
         train = sided.where(F.col("side") == S.TRAIN)
         valid = sided.where(F.col("side") == S.VALID)
-        model = M.fit_boosted_trees(train, spec, max_iter=max_iter, learning_rate=learning_rate, seed=seed)
+        model = M.fit_boosted_trees(train, spec, max_iter=max_iter, learning_rate=learning_rate, seed=seed, stored=True)
         run_id = R.new_run_id()
         path = store.model_path(run_id)
         M.save_model(model, path)

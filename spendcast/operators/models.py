@@ -22,7 +22,8 @@ Both fit only on the rows given (the training side) and return a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
@@ -45,23 +46,6 @@ def _imp(cols: Sequence[str]) -> list[str]:
     return [f"{c}_imp" for c in cols]
 
 
-class _Cached:
-    """Cache a DataFrame for a block of passes; leave a caller's cache alone."""
-
-    def __init__(self, df: DataFrame):
-        self.df = df
-        self.owned = not df.is_cached
-
-    def __enter__(self) -> DataFrame:
-        if self.owned:
-            self.df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.df
-
-    def __exit__(self, *exc) -> None:
-        if self.owned:
-            self.df.unpersist()
-
-
 def _spread(df: DataFrame) -> DataFrame:
     """Give an iterative fit at least one partition per core.
 
@@ -75,6 +59,19 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def _stored(train: DataFrame, stored: bool) -> Iterator[DataFrame]:
+    """The one copy of the training rows that a fit learns its state from."""
+    if stored or train.is_cached:
+        yield train
+        return
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield train
+    finally:
+        train.unpersist()
+
+
 def live_hash_slots(train: DataFrame, cols: Sequence[str], hash_dim: int) -> list[int]:
     """Distinct hashed slots of the training terms (at most hash_dim integers)."""
     slots = hashed(train, cols, hash_dim).select(F.explode(vector_entries("_hashed")).alias("e"))
@@ -89,9 +86,12 @@ def fit_hashed_ridge(
     elastic_net: float = 0.0,
     max_iter: int = 50,
     label: str = "label",
+    stored: bool = False,
 ) -> PipelineModel:
-    with _Cached(train):
-        return _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label)
+    """The hashed ridge fitted on ``train``. With ``stored``, the caller keeps the
+    rows cached, and the fit adds only their feature vectors."""
+    with _stored(train, stored) as rows:
+        return _fit_hashed_ridge(rows, spec, hash_dim, reg_param, elastic_net, max_iter, label)
 
 
 def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, label) -> PipelineModel:
@@ -111,6 +111,7 @@ def _fit_hashed_ridge(train, spec, hash_dim, reg_param, elastic_net, max_iter, l
         regParam=reg_param, elasticNetParam=elastic_net, maxIter=max_iter,
         standardization=True, fitIntercept=True, solver=solver,
     )
+    # The solver reads its input many times, and slicing wide vectors is slow.
     prepared = _spread(prep.transform(train).select("_features", label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr_model = lr.fit(prepared)
@@ -149,8 +150,11 @@ def fit_boosted_trees(
     early_stopping_fraction: float = 0.1,
     validation_tol: float = 1e-7,
     label: str = "label",
+    stored: bool = False,
 ) -> PipelineModel:
-    """Preprocessing and gradient-boosted trees fitted on ``train``.
+    """Preprocessing and gradient-boosted trees fitted on ``train``. With
+    ``stored``, the caller keeps the rows cached, and the fit adds only their
+    feature vectors.
 
     Spark's GBT fits each tree to the gradient of squared error, twice the
     residual, so a step size of learning_rate / 2 moves predictions by
@@ -158,9 +162,9 @@ def fit_boosted_trees(
     usual residual formulation.
     """
     checkpoint_root(train.sparkSession)
-    with _Cached(train):
+    with _stored(train, stored) as rows:
         return _fit_boosted_trees(
-            train, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
+            rows, spec, max_iter, learning_rate, max_depth, max_bins, min_instances_per_node,
             seed, early_stopping_fraction, validation_tol, label,
         )
 
