@@ -347,7 +347,7 @@ def test_serving_compaction_keeps_the_table(spark, odd, scratch_dir):
 
 def test_each_merge_reads_its_own_part(spark, sf001):
     log = read_table(spark, sf001, "scored_purchases")
-    staged = TB._staged(spark, log.withColumn("_series", F.col("pred_table")), ["_series"], "line_id")
+    staged = TB.stored_parts(spark, log.withColumn("_series", F.col("pred_table")), ["_series"], "line_id")
     series = log.first().pred_table
     part = staged.where(F.col("_series") == series)
     assert "PartitionFilters: [isnotnull(_series" in part._jdf.queryExecution().executedPlan().toString()
