@@ -177,6 +177,29 @@ def test_feature_importances_are_named(spark):
     assert abs(sum(imp.values()) - 1.0) < 1e-9
 
 
+def test_boosted_trees_meet_equal_inputs_once(spark, monkeypatch):
+    rows = [(i, "a" if i % 2 else "b", float(i % 3), float(i % 6 + i % 5)) for i in range(600)]
+    train = spark.createDataFrame(rows, "line_id long, c string, x double, label double")
+    spec = FeatureSpec(categorical=("c",), numeric=("x",), label="label", key="line_id")
+    met = []
+
+    class Watched(M.GBTRegressor):
+        def fit(self, dataset):
+            met.append(dataset.count())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(M, "GBTRegressor", Watched)
+    # One tree without a side for early stopping gives each input its mean label.
+    model = M.fit_boosted_trees(train, spec, max_iter=1, early_stopping_fraction=0.0)
+    assert met == [6]
+    means = {r.k: r.m for r in train.groupBy((F.col("line_id") % 6).alias("k")).agg(F.avg("label").alias("m")).collect()}
+    for r in M.predict(model, train).collect():
+        assert r.prediction == pytest.approx(means[r.line_id % 6])
+    # Each input has 100 rows, so nodes of more than half of all rows allow no split.
+    whole = M.fit_boosted_trees(train, spec, max_iter=1, early_stopping_fraction=0.0, min_instances_per_node=301)
+    assert whole.stages[-1].trees[0].numNodes == 1
+
+
 def test_metrics_agree_with_spark_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
