@@ -1,6 +1,7 @@
 """End-to-end job scenarios on small scratch copies of the tables."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,6 +226,29 @@ def test_days_and_runs_merge_one_at_a_time(spark, odd, scratch_dir):
     assert together == apart
 
 
+def test_runs_merge_at_the_same_time(spark, scratch_dir, monkeypatch):
+    # Made-up series names, with characters that folder names cannot hold as they are.
+    names = ["a/b=1", "50% é", "c:d", "e"]
+    log = spark.createDataFrame(
+        [(n, u, f"2026-03-0{d} 05:00:00", "r", 10 * d + u, float(d)) for n in names for d in (1, 2) for u in (1, 2)],
+        "pred_table string, User_ID long, scored_at string, run_id string, line_id long, prediction double",
+    ).withColumn("scored_at", F.to_timestamp("scored_at"))
+    both, merge = threading.Barrier(2), TB.append_part
+
+    def meet(*args):
+        both.wait(60)
+        return merge(*args)
+
+    monkeypatch.setattr(TB, "append_part", meet)
+    TB.merge_each_prediction_run(spark, log, changes_path=scratch_dir)
+    got = {(r.pred_table, r.User_ID, r.line_id, r.prediction) for r in TB.serving_predictions(spark, scratch_dir).collect()}
+    assert got == {(n, u, 20 + u, 2.0) for n in names for u in (1, 2)}
+    # Replayed in one go, the runs land in the same partitions.
+    TB.merge_prediction_runs(spark, log, changes_path=scratch_dir)
+    stored = spark.read.schema(TB.SERVING_SCHEMA + ", run_at string").parquet(scratch_dir)
+    assert {r["count"] for r in stored.groupBy("pred_table", "run_at").count().collect()} == {4}
+
+
 def test_deliveries_without_usable_rows(spark, odd, scratch_dir):
     """A first delivery may hold no usable row; an empty snapshot hides nothing."""
     raw = read_table(spark, odd, "purchase_train")
