@@ -62,3 +62,9 @@ def test_category_and_series_keys_move_no_data_rows(spark, sf001):
             assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "hashpartitioning(Product_Category_1" not in p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_feature_skew_reads_numbers_once_for_each_spelling(spark, odd):
+    report = PI.feature_skew_report(spark, odd)
+    below_counts = report._jdf.queryExecution().optimizedPlan().toString().rsplit("Generate", 1)[1]
+    assert "regexp_extract" not in below_counts
