@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.ml.linalg import Vectors
+
+from spendcast.operators import features as FE
 from spendcast.plans import history as PH
 from spendcast.plans import inputs as PI
 from spendcast.plans import predictions as PP
@@ -68,3 +71,10 @@ def test_feature_skew_reads_numbers_once_for_each_spelling(spark, odd):
     report = PI.feature_skew_report(spark, odd)
     below_counts = report._jdf.queryExecution().optimizedPlan().toString().rsplit("Generate", 1)[1]
     assert "regexp_extract" not in below_counts
+
+
+def test_vector_entries_are_read_without_text(spark):
+    row = (Vectors.sparse(2**18, {7: 2.0, 9: 0.0}), Vectors.dense(0.0, 3.0))
+    entries = spark.createDataFrame([row], ["a", "b"]).select(FE.vector_entries("a").alias("a"), FE.vector_entries("b").alias("b"))
+    assert entries.first() == ([(7, 2.0)], [(1, 3.0)])
+    assert "json" not in entries._jdf.queryExecution().optimizedPlan().toString().lower()
