@@ -2,6 +2,7 @@
 
 import json
 import statistics
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,22 @@ def test_the_fold_left_out_changes_nothing_that_is_learned(spark, odd):
     assert before[1][0] != after[1][0] and before[2][0] != after[2][0]
 
 
+def test_candidates_are_fitted_at_the_same_time(spark):
+    lines = spark.createDataFrame([(i % 3, float(i)) for i in range(9)], "fold int, label double")
+    both = threading.Barrier(2)
+
+    class Mean:
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.lit(4.0))
+
+    def fit(train):
+        both.wait(60)
+        return Mean()
+
+    got = SE.cross_validate(lines, [SE.Candidate(name, "mean", fit) for name in ("a", "b")])
+    assert list(got) == ["a", "b"] and got["a"] == got["b"] and got["a"]["rmse"] == pytest.approx(2.58, abs=0.2)
+
+
 def test_shadow_scores_compare_each_series_newest_run(spark, odd, scratch_dir):
     raw, log = read_table(spark, odd, "purchase_train"), read_table(spark, odd, "scored_purchases")
     model = M.fit_hashed_ridge(P.feature_label_view(raw), hash_dim=1024)
