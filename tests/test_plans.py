@@ -8,6 +8,7 @@ from spendcast.operators import features as FE
 from spendcast.plans import history as PH
 from spendcast.plans import inputs as PI
 from spendcast.plans import predictions as PP
+from spendcast.spec import PURCHASES
 
 
 def plan(df) -> str:
@@ -78,3 +79,10 @@ def test_vector_entries_are_read_without_text(spark):
     entries = spark.createDataFrame([row], ["a", "b"]).select(FE.vector_entries("a").alias("a"), FE.vector_entries("b").alias("b"))
     assert entries.first() == ([(7, 2.0)], [(1, 3.0)])
     assert "json" not in entries._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_merged_lines_are_sorted_once(spark):
+    from spendcast.jobs import tables as TB
+
+    p = plan(TB._resolve_training(spark.createDataFrame([], TB.CHANGES_SCHEMA), PURCHASES))
+    assert p.count("Sort [") == 1 and p.count("Exchange") == 1
