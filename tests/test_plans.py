@@ -86,3 +86,13 @@ def test_merged_lines_are_sorted_once(spark):
 
     p = plan(TB._resolve_training(spark.createDataFrame([], TB.CHANGES_SCHEMA), PURCHASES))
     assert p.count("Sort [") == 1 and p.count("Exchange") == 1
+
+
+def test_plain_digits_are_read_as_they_stand(spark):
+    from spendcast.functions.numeric import lenient_number
+
+    texts = {"7": 7.0, "007": 7.0, " 7 ": 7.0, "7\n": 7.0, "7.5": 7.5, "1e1": 10.0, "-1": -1.0, "7d": None, "1,5": None, "": None}
+    texts["9" * 400] = float("inf")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_number("t").alias("x"))
+    assert r"RLIKE(t#" in plan(rows)
+    assert {r["t"]: r["x"] for r in rows.collect()} == texts
