@@ -29,12 +29,32 @@ from spendcast.sources.sinks import write_new
 
 SHARD_TOKENS = 1_000_000
 BLOCK = 512  # bits between stored counts
+PIECE = 1 << 15  # ids moved at a time, so that their places stay in the processor's cache
 SCHEMA = (
     "shard string, first_doc long, number long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "planes array<binary>, ones array<binary>"
 )
 
 
+def _part(ids: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The ids at zeros of a plane, then those at its ones."""
+    pieces = [(ids[i : i + PIECE], ones[i : i + PIECE]) for i in range(0, len(ids), PIECE)]
+    return np.concatenate([ids[:0], *(p.compress(~bits) for p, bits in pieces), *(p.compress(bits) for p, bits in pieces)])
+
+
+def _unpart(parted: np.ndarray, ones: np.ndarray, zeros: int) -> np.ndarray:
+    """The ids in the order they had before ``_part``; ``zeros`` counts the zeros of the plane."""
+    ids = np.empty_like(parted)
+    low, high = 0, zeros
+    for i in range(0, len(ids), PIECE):
+        bits, piece = ones[i : i + PIECE], ids[i : i + PIECE]
+        at_zeros, at_ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+        piece[at_zeros] = parted[low : low + len(at_zeros)]
+        piece[at_ones] = parted[high : high + len(at_ones)]
+        low, high = low + len(at_zeros), high + len(at_ones)
+    return ids
+
+
 class WaveletMatrix:
     def __init__(self, size: int, planes: list[np.ndarray], ones: list[np.ndarray] | None = None):
         """``planes``: packed bits, highest first; ``ones``: their running counts."""
@@ -57,7 +77,7 @@ class WaveletMatrix:
         for bit in reversed(range(width)):
             ones = (ids >> bit & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = _part(ids, ones)
         return cls(len(ids), planes)
 
     def _rank(self, level: int, at: int) -> int:
@@ -125,10 +145,8 @@ class WaveletMatrix:
         ids = np.zeros(self.size, wide)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
-            before = np.empty(self.size, wide)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | wide(1 << bit)
-            ids = before
+            ids[zeros:] |= wide(1 << bit)
+            ids = _unpart(ids, ones, zeros)
         return ids
 
 

@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from spendcast.llm.token_counts import count_tokens, stored_counts
-from spendcast.llm.tokenizer import encoder, tokenizer_version
+from spendcast.llm.tokenizer import TextEncoder, encoder, tokenizer_version
 from spendcast.llm.wavelet import WaveletMatrix, read_documents, read_matrix, write_tokens
 from spendcast.llm.words import WordTable
 
@@ -34,6 +35,25 @@ def test_ids_equal_the_library(spark, sf001, name):
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(texts, name)
 
 
+def test_each_word_of_a_call_is_looked_up_once(monkeypatch):
+    coder, asked = TextEncoder(tokenizer_file()), []
+    rows = coder._words.rows
+    monkeypatch.setattr(coder._words, "rows", lambda words: asked.append(words) or rows(words))
+    coder.encode(["the cat and the dog", "", " the dog. the end"])
+    assert [sorted(words) for words in asked] == [["", " and", " cat", " dog", " dog.", " end", " the", "the"]]
+
+
+def test_special_tokens_of_letters_are_found_inside_words(tmp_path):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        spec = json.load(file)
+    spec["added_tokens"].append(spec["added_tokens"][0] | {"id": 60_000, "content": "stop"})  # made up for this test
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    texts = ["stop", " stop.", "nonstop words", "go on, then."]
+    ids, lengths = TextEncoder(str(path)).encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(texts, str(path))
+
+
 def test_counts_come_from_the_cache_and_only_misses_are_added(spark, scratch_dir):
     rows = [(i, t, 1) for i, t in enumerate(BLANKS)] + [(100, None, 1), (101, " a", 1), (None, " a", 1), (None, "new", 1), (0, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
@@ -55,7 +75,7 @@ def test_counts_come_from_the_cache_and_only_misses_are_added(spark, scratch_dir
 
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(1)
-    for ids in (rng.integers(0, 50_257, 3_000), rng.integers(0, 3, 1_025), np.array([70_000, 0]), np.array([0]), np.array([], int)):
+    for ids in (rng.integers(0, 50_257, 3_000), rng.integers(0, 50_257, 70_000), rng.integers(0, 3, 1_025), np.array([70_000, 0]), np.array([0]), np.array([], int)):
         ids = ids.astype(np.uint32)
         matrix = WaveletMatrix.build(ids)
         assert (matrix.decode() == ids).all()
