@@ -201,6 +201,24 @@ def test_boosted_trees_meet_equal_inputs_once(spark, monkeypatch):
     assert whole.stages[-1].trees[0].numNodes == 1
 
 
+def test_no_task_of_boosting_reads_more_as_inputs_grow(spark, monkeypatch):
+    spec = FeatureSpec(categorical=("c",), numeric=("x",), label="label", key="line_id")
+    largest = []
+
+    class Watched(M.GBTRegressor):
+        def fit(self, dataset):
+            parts = dataset.groupBy(F.spark_partition_id()).count()
+            largest.append(parts.agg(F.max("count")).first()[0])
+            return super().fit(dataset)
+
+    monkeypatch.setattr(M, "GBTRegressor", Watched)
+    monkeypatch.setattr(M, "_GROUPS_PER_PART", 50)
+    for n in (400, 4000):
+        train = spark.range(n).selectExpr("id AS line_id", "'a' AS c", "double(id) AS x", "double(id % 7) AS label")
+        M.fit_boosted_trees(train, spec, max_iter=1, max_depth=1)
+    assert max(largest) <= 60  # parts are dealt out almost evenly
+
+
 def test_metrics_agree_with_spark_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
